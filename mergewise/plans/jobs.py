@@ -8,9 +8,24 @@ Jobs that write tables put them under the session's output folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mergewise.plans import crawl
-from mergewise.sources.tables import Tables
+from mergewise.metrics import evaluation as ev
+from mergewise.models.cross import cross_layers_column
+from mergewise.operators import profile
+from mergewise.operators.prep import Preprocessor
+from mergewise.operators.prep import balanced_weights as _weights
+from mergewise.operators.prep import polynomial_terms as _poly
+from mergewise.operators.quantiles import approx_medians, approx_quantiles, exact_medians
+from mergewise.plans import crawl, datasets, reports, workbook
+from mergewise.session import output_dir
+from mergewise.sources.tables import Tables, table_path
+
+KEY = ["repo", "number"]
+WB_KEY = ["project_id", "number"]
+
+
+# --- facts from the crawl tables ---------------------------------------------
 
 
 def closed_pr_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -47,11 +62,301 @@ def per_repo_summary(spark: SparkSession, root: str) -> DataFrame:
     return crawl.per_repo_summary(Tables(spark, root).pr_list)
 
 
-def crawled_features_frame(spark: SparkSession, root: str) -> DataFrame:
+def approx_ttc_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate time-to-close percentiles per repository (bounded sketch per repo)."""
+    d = crawl.closed_pr_durations(Tables(spark, root).pr_list).filter(F.col("ttc_hours") >= 0)
+    return approx_quantiles(d, "ttc_hours", [0.1, 0.25, 0.5, 0.75, 0.9, 0.99], group_cols=["repo"])
+
+
+# --- the crawl feature table ---------------------------------------------------
+
+
+def features_frame(spark: SparkSession, root: str) -> DataFrame:
     """The crawl feature table as a lazy plan (nothing written)."""
     t = Tables(spark, root)
     return crawl.crawled_features(t.pr_list, t.pr_details, t.pr_reviews, t.contributors)
 
 
 def crawled_features(spark: SparkSession, root: str) -> DataFrame:
-    return crawled_features_frame(spark, root)
+    """Build the feature table, write it sorted by (repo, number), read it back."""
+    out = f"{output_dir(spark)}/crawled_features"
+    features_frame(spark, root).orderBy(*KEY).write.mode("overwrite").parquet(table_path(out, "features"))
+    return spark.read.parquet(table_path(out, "features"))
+
+
+def first_rows_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    cols = ["repo", "number", "title_length", "body_length", "merged", "merge_proportion", "additions",
+            "contributions", "last_comment_update"]
+    return features_frame(spark, root).select(*cols).orderBy(*KEY).limit(n)
+
+
+def log_duration_features(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.log_duration_features(features_frame(spark, root))
+
+
+def feature_column_list(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.feature_column_list(spark, features_frame(spark, root))
+
+
+def _regression_feature_rows(spark: SparkSession, root: str):
+    f = features_frame(spark, root)
+    return datasets.regression_rows(f), datasets.feature_lists(f)["all"]
+
+
+def feature_medians(spark: SparkSession, root: str) -> DataFrame:
+    rows, cols = _regression_feature_rows(spark, root)
+    return exact_medians(rows, cols)
+
+
+def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
+    rows, cols = _regression_feature_rows(spark, root)
+    return approx_medians(rows, cols)
+
+
+def median_imputation(spark: SparkSession, root: str, impute_on: str = "all") -> DataFrame:
+    rows, cols = _regression_feature_rows(spark, root)
+    if impute_on == "train":
+        fit_rows = datasets.split(rows).filter(F.col("split") == "train")
+    else:
+        fit_rows = rows
+    prep = Preprocessor.fit(fit_rows, None, cols, scale=False)
+    return prep.impute(rows).select(*KEY, *[F.col(c).cast("double").alias(c) for c in cols])
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    rows = datasets.regression_rows(features_frame(spark, root)).select(*KEY, "created_at")
+    return datasets.split(rows).select(*KEY, F.col("rank").cast("bigint").alias("rank"), "split")
+
+
+def split_summary(spark: SparkSession, root: str) -> DataFrame:
+    rows = datasets.split(datasets.regression_rows(features_frame(spark, root)).select(*KEY, "created_at"))
+    return rows.groupBy("split").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.min("created_at").alias("first_created"),
+        F.max("created_at").alias("last_created"),
+    )
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    f = features_frame(spark, root)
+    ncols = len(datasets.feature_lists(f)["all"])
+    valid = datasets.regression_rows(f)
+    parts = datasets.split(valid.select(*KEY, "created_at"))
+    loaded = f.agg(F.lit("loaded").alias("stage"), F.count(F.lit(1)).alias("rows"))
+    valid_n = valid.agg(F.lit("valid").alias("stage"), F.count(F.lit(1)).alias("rows"))
+    by_split = parts.groupBy(F.col("split").alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
+    out = loaded.unionByName(valid_n).unionByName(by_split)
+    return out.select("stage", F.col("rows").cast("bigint"), F.lit(ncols).cast("int").alias("columns"))
+
+
+def _regression(spark: SparkSession, root: str) -> datasets.Prepared:
+    return datasets.regression_dataset(features_frame(spark, root))
+
+
+def zscore_scaling(spark: SparkSession, root: str) -> DataFrame:
+    p = _regression(spark, root)
+    return p.rows.select(*KEY, "split", *[F.col(c).cast("double").alias(c) for c in p.prep.features])
+
+
+def regression_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The time-to-close set; its feature list, medians and scaler are stored
+    next to the written rows under the output folder."""
+    p = _regression(spark, root)
+    out = f"{output_dir(spark)}/regression_dataset"
+    p.prep.save(spark, f"{out}/preprocessing")
+    rows = p.rows.select(
+        *KEY,
+        "split",
+        "ttc_hours",
+        "log_ttc_hours",
+        *[F.col(c).cast("double").alias(c) for c in p.prep.features],
+    )
+    rows.write.mode("overwrite").parquet(table_path(out, "rows"))
+    return spark.read.parquet(table_path(out, "rows"))
+
+
+def classification_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.output(datasets.classification_dataset(features_frame(spark, root)))
+
+
+def multitask_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.output(datasets.multitask_dataset(features_frame(spark, root)))
+
+
+def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
+    f = datasets.with_targets(features_frame(spark, root)).select(*KEY, "created_at", F.col("merged").cast("boolean"))
+    train = datasets.split(f).filter(F.col("split") == "train")
+    return _weights(train, "merged").select(*KEY, "merged", F.col("weight").cast("double"))
+
+
+def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    rows = datasets.classification_dataset(features_frame(spark, root)).rows.select("split", "label")
+    both = rows.unionByName(rows.withColumn("split", F.lit("all")))
+    counts = both.groupBy("split", "label").agg(F.count(F.lit(1)).alias("count"))
+    sizes = both.groupBy("split").agg(F.count(F.lit(1)).alias("__n"))
+    return counts.join(sizes, "split").select(
+        "split", F.col("label").cast("int"), F.col("count").cast("bigint"), (F.col("count") / F.col("__n")).alias("share")
+    )
+
+
+def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
+    rows = datasets.classification_dataset(features_frame(spark, root)).rows.filter(F.col("split") == "test")
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("ones"),
+        F.count_if(F.col("label") == 0).alias("zeros"),
+    )
+    maj = F.when(F.col("ones") >= F.col("zeros"), F.lit(1)).otherwise(F.lit(0))
+    return agg.select(
+        F.col("rows").cast("bigint"),
+        maj.cast("int").alias("majority_label"),
+        F.try_divide(F.greatest("ones", "zeros"), F.col("rows")).cast("double").alias("baseline_accuracy"),
+    )
+
+
+def describe_features(spark: SparkSession, root: str) -> DataFrame:
+    rows, cols = _regression_feature_rows(spark, root)
+    return profile.describe(rows, ["ttc_hours", *cols])
+
+
+def ttc_histogram(spark: SparkSession, root: str) -> DataFrame:
+    rows = datasets.regression_rows(features_frame(spark, root))
+    series = {"hours": rows.select(F.col("ttc_hours").alias("value")), "log": rows.select(F.col("log_ttc_hours").alias("value"))}
+    return profile.histogram(series, 50, label="scale")
+
+
+def cross_layer_transform(spark: SparkSession, root: str, layers: int = 3) -> DataFrame:
+    """Three feature-crossing layers with built weights w_l[i] = (i + l) / 100
+    and b_l[i] = (-1)^i * 0.1 over the scaled opening-time features."""
+    p = datasets.classification_dataset(features_frame(spark, root))
+    d = len(p.prep.features)
+    weights = [([(i + l) / 100.0 for i in range(d)], [(-1) ** i * 0.1 for i in range(d)]) for l in range(1, layers + 1)]
+    x0 = F.array(*[F.col(c).cast("double") for c in p.prep.features])
+    return p.rows.select(*KEY, cross_layers_column(x0, weights).alias("crossed"))
+
+
+# --- fixed-score reports --------------------------------------------------------
+
+
+def _scored_regression(spark, root):
+    return reports.scored_regression(features_frame(spark, root))
+
+
+def _scored_classification(spark, root):
+    return reports.scored_classification(features_frame(spark, root))
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return ev.regression_summary(_scored_regression(spark, root))
+
+
+def metrics_by_ttc_range(spark: SparkSession, root: str) -> DataFrame:
+    return ev.metrics_by_range(_scored_regression(spark, root))
+
+
+def residuals(spark: SparkSession, root: str) -> DataFrame:
+    return ev.residuals(_scored_regression(spark, root), KEY)
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return ev.confusion_matrix(_scored_classification(spark, root))
+
+
+def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return ev.binary_metrics(_scored_classification(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return ev.classification_report(_scored_classification(spark, root))
+
+
+def threshold_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ev.threshold_counts(_scored_classification(spark, root))
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return ev.roc_curve(_scored_classification(spark, root))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return ev.roc_auc(_scored_classification(spark, root))
+
+
+def pr_curve(spark: SparkSession, root: str) -> DataFrame:
+    return ev.pr_curve(_scored_classification(spark, root))
+
+
+def pr_auc(spark: SparkSession, root: str) -> DataFrame:
+    return ev.pr_auc(_scored_classification(spark, root))
+
+
+def mean_loss(spark: SparkSession, root: str) -> DataFrame:
+    s = reports.scored_multitask(features_frame(spark, root))
+    return ev.mean_losses(s, "label_merged", "p", "log_ttc_hours", "q")
+
+
+def multitask_report(spark: SparkSession, root: str) -> DataFrame:
+    s = reports.scored_multitask(features_frame(spark, root))
+    return reports.multitask_metrics(s, "label_merged", "p", "log_ttc_hours", "q")
+
+
+def error_histograms(spark: SparkSession, root: str) -> DataFrame:
+    res = ev.residuals(_scored_regression(spark, root), KEY)
+    sc = _scored_classification(spark, root)
+    series = {
+        "residual": res.select(F.col("residual").alias("value")),
+        "abs_error": res.select(F.col("abs_error").alias("value")),
+        "score": sc.select(F.col("score").alias("value")),
+    }
+    return profile.histogram(series, 30, label="series")
+
+
+def probability_density(spark: SparkSession, root: str) -> DataFrame:
+    f = features_frame(spark, root)
+    return profile.kernel_density(f, "merge_proportion", "merged", points=200)
+
+
+# --- workbook tables ----------------------------------------------------------------
+
+
+def wide_table(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return workbook.wide_table(t.pr_info, t.pr_features, t.author_features)
+
+
+def curated_features_frame(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
+    t = Tables(spark, root)
+    return workbook.curated_features(t.pr_info, t.pr_features, t.author_features, t.pr_comment_info, how=how)
+
+
+def curated_features(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
+    """Build the workbook feature table, write it sorted by (project_id, number), read it back."""
+    out = f"{output_dir(spark)}/curated_features"
+    curated_features_frame(spark, root, how).orderBy(*WB_KEY).write.mode("overwrite").parquet(table_path(out, "features"))
+    return spark.read.parquet(table_path(out, "features"))
+
+
+def last_comment_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return workbook.last_comment_hours(t.pr_info, t.pr_comment_info)
+
+
+def missing_counts(spark: SparkSession, root: str) -> DataFrame:
+    return workbook.missing_counts(wide_table(spark, root))
+
+
+def polynomial_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Degree-2 terms of additions, deletions and title_length per workbook PR,
+    gaps filled with medians over all rows, as (term, position, value) rows."""
+    wide = wide_table(spark, root)
+    cols = ["additions", "deletions", "title_length"]
+    prep = Preprocessor.fit(wide, None, cols, scale=False)
+    filled = prep.impute(wide)
+    terms = _poly(cols)
+    cells = F.array(
+        *[F.struct(F.lit(name).alias("term"), F.lit(i).alias("position"), col.alias("value")) for i, (name, col) in enumerate(terms)]
+    )
+    return filled.select(*WB_KEY, F.explode(cells).alias("t")).select(
+        *WB_KEY, "t.term", F.col("t.position").cast("int").alias("position"), F.col("t.value").cast("double").alias("value")
+    )
+

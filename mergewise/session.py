@@ -11,6 +11,7 @@ Two settings matter:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,21 @@ OUTPUT_CONF = "mergewise.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured on the session."""
+    """The shared checkpoint folder configured on the session.
+
+    On a cluster the setting must be present (shared storage every executor
+    reaches). Only a local-mode session without it gets a fresh folder of its
+    own, since there the driver's disk is the only storage.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage that all executors can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage that all executors can reach"
+            )
+        path = tempfile.mkdtemp(prefix="run-") + "/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
