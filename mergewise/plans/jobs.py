@@ -17,8 +17,12 @@ from mergewise.operators.prep import Preprocessor
 from mergewise.operators.prep import balanced_weights as _weights
 from mergewise.operators.prep import polynomial_terms as _poly
 from mergewise.operators.quantiles import approx_medians, approx_quantiles, exact_medians
-from mergewise.plans import crawl, datasets, reports, workbook
-from mergewise.session import output_dir
+from mergewise.plans import crawl, datasets, ingest, reports, workbook
+from mergewise.session import output_dir, run_folder
+from mergewise.sources import responses as R
+from mergewise.sources.csv import read_csv, write_csv
+from mergewise.sources.schemas import PR_LIST, TABLES
+from mergewise.sources.storage import exists, input_fingerprint
 from mergewise.sources.tables import Tables, table_path
 
 KEY = ["repo", "number"]
@@ -360,3 +364,115 @@ def polynomial_terms(spark: SparkSession, root: str) -> DataFrame:
         *WB_KEY, "t.term", F.col("t.position").cast("int").alias("position"), F.col("t.value").cast("double").alias("value")
     )
 
+
+
+# --- stored API responses ---------------------------------------------------------
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).api_responses
+
+
+def response_validation(spark: SparkSession, root: str) -> DataFrame:
+    return R.response_validation(_responses(spark, root))
+
+
+def explode_response_pages(spark: SparkSession, root: str) -> DataFrame:
+    return R.explode_response_pages(_responses(spark, root))
+
+
+def pr_list_from_responses(spark: SparkSession, root: str, state: str = "all", limit: int | None = None) -> DataFrame:
+    return R.pr_list_from_responses(_responses(spark, root), state=state, limit=limit)
+
+
+def pr_details_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return R.pr_details_from_responses(_responses(spark, root))
+
+
+def pr_files_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return R.pr_files_from_responses(_responses(spark, root))
+
+
+def pr_reviews_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return R.pr_reviews_from_responses(_responses(spark, root))
+
+
+def contributors_from_responses(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    return R.contributors_from_responses(_responses(spark, root), limit=limit)
+
+
+def crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five crawl tables and the quarantine; return rows per table."""
+    return ingest.crawl_ingest(spark, _responses(spark, root), run_folder(spark, "crawl_ingest"))
+
+
+def resume_crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Restartable ingest into a folder named after the input, so a rerun
+    after a stop resumes the same output."""
+    responses = _responses(spark, root)
+    out = f"{output_dir(spark)}/resume_crawl_ingest/{input_fingerprint(responses)}"
+    return ingest.resume_crawl_ingest(spark, responses, out)
+
+
+def crawl_to_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the responses, then build and write the feature table from the
+    written crawl tables."""
+    out = run_folder(spark, "crawl_to_feature_table")
+    ingest.crawl_ingest(spark, _responses(spark, root), out)
+    t = Tables(spark, out)
+    names = {n: t[n] if _written(spark, out, n) else spark.createDataFrame([], schemas_of(n)) for n in
+             ("pr_list", "pr_details", "pr_reviews", "contributors")}
+    features = crawl.crawled_features(names["pr_list"], names["pr_details"], names["pr_reviews"], names["contributors"])
+    features.orderBy(*KEY).write.mode("overwrite").parquet(table_path(out, "features"))
+    return spark.read.parquet(table_path(out, "features"))
+
+
+def _written(spark: SparkSession, out: str, name: str) -> bool:
+    return exists(spark, table_path(out, name))
+
+
+def schemas_of(name: str):
+    return TABLES[name]
+
+
+def incremental_crawl_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the responses fetched before the midpoint of the fetch times,
+    then merge the later ones; return the merged, listed PR details.
+
+    The merge log (inserted / updated / unchanged keys) is written next to
+    the merged state.
+    """
+    responses = _responses(spark, root)
+    bounds = responses.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        cut = None
+    else:
+        cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    return incremental_upsert_at(spark, responses, cut)
+
+
+def incremental_upsert_at(spark: SparkSession, responses: DataFrame, cut) -> DataFrame:
+    out = run_folder(spark, "incremental_crawl_upsert")
+    if cut is None:
+        early, late = responses, responses.limit(0)
+    else:
+        early = responses.filter(F.col("fetched_at") < F.lit(cut))
+        late = responses.filter(F.col("fetched_at") >= F.lit(cut))
+    state = ingest.write_state(spark, ingest.stored_state(early), f"{out}/v1")
+    merged, log = ingest.upsert_state(state, late)
+    log.write.mode("overwrite").parquet(table_path(out, "merge_log"))
+    merged = ingest.write_state(spark, merged, f"{out}/v2")
+    details = ingest.listed_details(merged)
+    return details.select(
+        "repo", "number", "state", "updated_at", "closed_at", "merged_at", "merged", "comments", "commits",
+        "additions", "deletions", "changed_files",
+    )
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write pr_list as header CSV and read it back with its declared schema."""
+    path = f"{run_folder(spark, 'csv_round_trip')}/pr_list.csv"
+    src = Tables(spark, root).pr_list
+    if not write_csv(src, path):
+        return spark.createDataFrame([], PR_LIST)
+    return read_csv(spark, path, PR_LIST)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mergewise.plans import dataset_sql, jobs
+from mergewise.sources import response_sql
 from mergewise.plans import sql as reference_sql
 from tests.conftest import assert_same_rows, duck_views, sf_dir
 
@@ -14,10 +15,12 @@ FOLDERS = ["sf0.001", "sf0.01", "odd"]
 def _statement(name: str) -> str:
     if name in dataset_sql.REFERENCE_SQL:
         return dataset_sql.REFERENCE_SQL[name]
+    if name in response_sql.REFERENCE_SQL:
+        return response_sql.REFERENCE_SQL[name]
     return reference_sql.load(name)
 
 
-NAMES = reference_sql.names() + sorted(dataset_sql.REFERENCE_SQL)
+NAMES = reference_sql.names() + sorted(dataset_sql.REFERENCE_SQL) + sorted(response_sql.REFERENCE_SQL)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
