@@ -1,0 +1,335 @@
+"""Small feed-forward networks in NumPy: layers, losses and Adam.
+
+These are the per-task kernels of the distributed trainer in
+:mod:`mergewise.models.neural`; they hold no data beyond one partition's
+mini-batch. Layers follow the usual defaults of deep-learning libraries:
+dense weights and biases start uniform in +-1/sqrt(fan_in), dropout keeps a
+unit with probability 0.8 and scales it by 1/0.8 during training, Adam uses
+beta = (0.9, 0.999), eps = 1e-8 and no weight decay.
+
+Architectures (``d`` inputs; H(k) is dense k + ReLU + dropout 0.2):
+
+* ``mlp``            H(128) -> H(64) -> dense 32 -> ReLU -> dense 1
+* ``wide_deep_reg``  dense 1 of the inputs + (H(128) -> H(64) -> dense 1)
+* ``wide_deep_cls``  dense 1 of [inputs, H(128) -> H(64) -> H(32)], sigmoid
+* ``deep_cross_reg`` dense 1 of [3 crossing layers, H(128) -> H(64)];
+  crossing weights 0.01 * N(0, 1), biases N(0, 1)
+* ``deep_cross_cls`` the same with N(0, 1) crossing weights, sigmoid
+* ``multitask``      the ``wide_deep_cls`` trunk with a sigmoid merge head and
+  a linear log-hours head
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DROPOUT = 0.2
+
+
+class Module:
+    def shapes(self) -> list[tuple[int, ...]]:
+        return []
+
+    def init(self, rng: np.random.Generator) -> list[np.ndarray]:
+        return []
+
+    def forward(self, ps, x, train, rng):
+        raise NotImplementedError
+
+    def backward(self, ps, cache, dy):
+        raise NotImplementedError
+
+
+class Dense(Module):
+    def __init__(self, n_in: int, n_out: int):
+        self.n_in, self.n_out = n_in, n_out
+
+    def shapes(self):
+        return [(self.n_in, self.n_out), (self.n_out,)]
+
+    def init(self, rng):
+        bound = 1.0 / np.sqrt(self.n_in)
+        return [rng.uniform(-bound, bound, (self.n_in, self.n_out)), rng.uniform(-bound, bound, (self.n_out,))]
+
+    def forward(self, ps, x, train, rng):
+        w, b = ps
+        return x @ w + b, x
+
+    def backward(self, ps, cache, dy):
+        w, _ = ps
+        x = cache
+        return dy @ w.T, [x.T @ dy, dy.sum(axis=0)]
+
+
+class ReLU(Module):
+    def forward(self, ps, x, train, rng):
+        mask = x > 0
+        return x * mask, mask
+
+    def backward(self, ps, cache, dy):
+        return dy * cache, []
+
+
+class Dropout(Module):
+    def __init__(self, p: float = DROPOUT):
+        self.p = p
+
+    def forward(self, ps, x, train, rng):
+        if not train or self.p == 0:
+            return x, None
+        mask = (rng.random(x.shape) >= self.p) / (1.0 - self.p)
+        return x * mask, mask
+
+    def backward(self, ps, cache, dy):
+        return (dy if cache is None else dy * cache), []
+
+
+class Cross(Module):
+    """``layers`` crossing layers: x_{l+1} = x0 * (x_l . w_l) + b_l + x_l."""
+
+    def __init__(self, d: int, layers: int, weight_scale: float):
+        self.d, self.layers, self.weight_scale = d, layers, weight_scale
+
+    def shapes(self):
+        return [(self.d,)] * (2 * self.layers)
+
+    def init(self, rng):
+        out = []
+        for _ in range(self.layers):
+            out += [self.weight_scale * rng.standard_normal(self.d), rng.standard_normal(self.d)]
+        return out
+
+    def forward(self, ps, x0, train, rng):
+        x, caches = x0, []
+        for i in range(self.layers):
+            w, b = ps[2 * i], ps[2 * i + 1]
+            s = x @ w
+            caches.append((x, s))
+            x = x0 * s[:, None] + b + x
+        return x, (x0, caches)
+
+    def backward(self, ps, cache, dy):
+        x0, caches = cache
+        grads = [None] * (2 * self.layers)
+        dx0 = np.zeros_like(x0)
+        for i in reversed(range(self.layers)):
+            w = ps[2 * i]
+            x, s = caches[i]
+            dx0 += dy * s[:, None]
+            ds = (dy * x0).sum(axis=1)
+            grads[2 * i] = x.T @ ds
+            grads[2 * i + 1] = dy.sum(axis=0)
+            dy = dy + ds[:, None] * w[None, :]
+        return dx0 + dy, grads
+
+
+class Seq(Module):
+    def __init__(self, *mods: Module):
+        self.mods = list(mods)
+
+    def _split(self, ps):
+        out, i = [], 0
+        for m in self.mods:
+            k = len(m.shapes())
+            out.append(ps[i : i + k])
+            i += k
+        return out
+
+    def shapes(self):
+        return [s for m in self.mods for s in m.shapes()]
+
+    def init(self, rng):
+        return [p for m in self.mods for p in m.init(rng)]
+
+    def forward(self, ps, x, train, rng):
+        caches = []
+        for m, mp in zip(self.mods, self._split(ps)):
+            x, c = m.forward(mp, x, train, rng)
+            caches.append(c)
+        return x, caches
+
+    def backward(self, ps, cache, dy):
+        grads = []
+        for m, mp, c in reversed(list(zip(self.mods, self._split(ps), cache))):
+            dy, g = m.backward(mp, c, dy)
+            grads = g + grads
+        return dy, grads
+
+
+class Identity(Module):
+    def forward(self, ps, x, train, rng):
+        return x, None
+
+    def backward(self, ps, cache, dy):
+        return dy, []
+
+
+class Branches(Module):
+    """Apply several modules to the same input and concatenate or add them."""
+
+    def __init__(self, mods: list[Module], widths: list[int], how: str = "concat"):
+        self.inner = Seq(*mods)
+        self.mods, self.widths, self.how = mods, widths, how
+
+    def shapes(self):
+        return self.inner.shapes()
+
+    def init(self, rng):
+        return self.inner.init(rng)
+
+    def forward(self, ps, x, train, rng):
+        outs, caches = [], []
+        for m, mp in zip(self.mods, self.inner._split(ps)):
+            y, c = m.forward(mp, x, train, rng)
+            outs.append(y)
+            caches.append(c)
+        y = np.concatenate(outs, axis=1) if self.how == "concat" else sum(outs)
+        return y, caches
+
+    def backward(self, ps, cache, dy):
+        dx, grads, start = 0.0, [], 0
+        for m, mp, c, w in zip(self.mods, self.inner._split(ps), cache, self.widths):
+            part = dy[:, start : start + w] if self.how == "concat" else dy
+            if self.how == "concat":
+                start += w
+            d, g = m.backward(mp, c, part)
+            dx = dx + d
+            grads += g
+        return dx, grads
+
+
+def _hidden(d: int, widths: list[int], last_dropout: bool = True) -> list[Module]:
+    mods, n_in = [], d
+    for i, w in enumerate(widths):
+        mods += [Dense(n_in, w), ReLU()]
+        if last_dropout or i < len(widths) - 1:
+            mods.append(Dropout())
+        n_in = w
+    return mods
+
+
+# Output kinds per architecture: 'reg' (one linear output), 'cls' (one logit),
+# 'multi' (a logit and a linear output).
+KINDS = {
+    "mlp": "reg",
+    "mlp_cls": "cls",
+    "wide_deep_reg": "reg",
+    "wide_deep_cls": "cls",
+    "deep_cross_reg": "reg",
+    "deep_cross_cls": "cls",
+    "multitask": "multi",
+}
+
+
+def build(arch: str, d: int) -> Module:
+    if arch in ("mlp", "mlp_cls"):
+        return Seq(*_hidden(d, [128, 64]), Dense(64, 32), ReLU(), Dense(32, 1))
+    if arch == "wide_deep_reg":
+        deep = Seq(*_hidden(d, [128, 64]), Dense(64, 1))
+        return Branches([Dense(d, 1), deep], [1, 1], how="sum")
+    if arch in ("wide_deep_cls", "multitask"):
+        trunk = Branches([Identity(), Seq(*_hidden(d, [128, 64, 32]))], [d, 32])
+        heads = 2 if arch == "multitask" else 1
+        return Seq(trunk, Dense(d + 32, heads))
+    if arch in ("deep_cross_reg", "deep_cross_cls"):
+        scale = 0.01 if arch == "deep_cross_reg" else 1.0
+        body = Branches([Cross(d, 3, scale), Seq(*_hidden(d, [128, 64]))], [d, 64])
+        return Seq(body, Dense(d + 64, 1))
+    raise ValueError(f"unknown architecture {arch}")
+
+
+def flatten(params: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params]).astype(np.float64)
+
+
+def unflatten(vec: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    out, i = [], 0
+    for s in shapes:
+        n = int(np.prod(s))
+        out.append(vec[i : i + n].reshape(s))
+        i += n
+    return out
+
+
+def _softplus(z):
+    return np.logaddexp(0.0, z)
+
+
+def _sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def loss_and_grad(kind: str, out: np.ndarray, y: np.ndarray):
+    """Mean loss over the batch and its gradient with respect to ``out``.
+
+    'reg': squared error; 'cls': binary cross-entropy on the logit;
+    'multi': cross-entropy of column 0 plus squared error of column 1.
+    ``y`` holds the label(s) in the same column order.
+    """
+    n = len(out)
+    if kind == "reg":
+        e = out[:, 0] - y[:, 0]
+        return float(np.mean(e * e)), (2.0 * e / n)[:, None]
+    if kind == "cls":
+        z = out[:, 0]
+        loss = np.mean(_softplus(z) - y[:, 0] * z)
+        return float(loss), ((_sigmoid(z) - y[:, 0]) / n)[:, None]
+    z, r = out[:, 0], out[:, 1]
+    e = r - y[:, 1]
+    loss = np.mean(_softplus(z) - y[:, 0] * z) + np.mean(e * e)
+    grad = np.stack([(_sigmoid(z) - y[:, 0]) / n, 2.0 * e / n], axis=1)
+    return float(loss), grad
+
+
+def per_row_loss(kind: str, out: np.ndarray, y: np.ndarray) -> np.ndarray:
+    if kind == "reg":
+        return (out[:, 0] - y[:, 0]) ** 2
+    if kind == "cls":
+        return _softplus(out[:, 0]) - y[:, 0] * out[:, 0]
+    return _softplus(out[:, 0]) - y[:, 0] * out[:, 0] + (out[:, 1] - y[:, 1]) ** 2
+
+
+def outputs(kind: str, out: np.ndarray) -> np.ndarray:
+    """Network outputs as reported: probabilities for logits, values otherwise."""
+    if kind == "reg":
+        return out[:, :1]
+    if kind == "cls":
+        return _sigmoid(out[:, :1])
+    return np.stack([_sigmoid(out[:, 0]), out[:, 1]], axis=1)
+
+
+def adam_epoch(
+    net: Module,
+    kind: str,
+    theta: np.ndarray,
+    m: np.ndarray,
+    v: np.ndarray,
+    t: int,
+    x: np.ndarray,
+    y: np.ndarray,
+    rng: np.random.Generator,
+    lr: float = 1e-3,
+    batch: int = 64,
+    betas: tuple[float, float] = (0.9, 0.999),
+    eps: float = 1e-8,
+):
+    """One pass of shuffled mini-batch Adam over ``x``; the last short batch is used."""
+    shapes = net.shapes()
+    b1, b2 = betas
+    order = rng.permutation(len(x))
+    total = 0.0
+    for start in range(0, len(x), batch):
+        idx = order[start : start + batch]
+        ps = unflatten(theta, shapes)
+        out, cache = net.forward(ps, x[idx], True, rng)
+        loss, dout = loss_and_grad(kind, out, y[idx])
+        _, grads = net.backward(ps, cache, dout)
+        g = flatten(grads)
+        t += 1
+        m = b1 * m + (1 - b1) * g
+        v = b2 * v + (1 - b2) * g * g
+        mhat = m / (1 - b1**t)
+        vhat = v / (1 - b2**t)
+        theta = theta - lr * mhat / (np.sqrt(vhat) + eps)
+        total += loss * len(idx)
+    return theta, m, v, t, total

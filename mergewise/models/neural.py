@@ -1,0 +1,252 @@
+"""Distributed training and batch scoring of the networks in :mod:`networks`.
+
+Training is iterative parameter mixing (local SGD): every epoch the driver
+broadcasts the weights and Adam moments, each partition of the training rows
+runs shuffled 64-row Adam steps on its own rows (``mapInPandas``), returns
+one parameter row, and the rows are averaged by row count. With a single
+partition this is exactly sequential mini-batch Adam. Training rows are
+hash-partitioned by key into partitions of bounded size, sorted by key and
+written once to the checkpoint folder, so every epoch (and a retried task)
+sees the same rows in the same order; random draws are seeded by
+(seed, epoch, partition).
+
+Validation rows travel in the same partitions; each epoch's job first
+scores the previous weights on them with dropout off. Training stops after ``patience`` epochs
+without a strictly lower validation loss and keeps the best weights.
+
+Only weights (tens of thousands of numbers) and per-partition loss sums
+travel between driver and executors; rows never leave the executors.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mergewise.models import networks
+from mergewise.session import materialize, ship_package
+
+ROWS_PER_PARTITION = 200_000
+
+
+def _pack(arrays: dict[str, np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **arrays)
+    return buf.getvalue()
+
+
+def _unpack(data: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(data)) as z:
+        return {k: z[k] for k in z.files}
+
+
+@dataclass
+class NeuralModel:
+    """A trained network: architecture, inputs, outputs and flat weights."""
+
+    arch: str
+    features: list[str]
+    labels: list[str]
+    theta: np.ndarray
+    history: list[tuple[int, float, float]] = field(default_factory=list)
+
+    @property
+    def kind(self) -> str:
+        return networks.KINDS[self.arch]
+
+    def output_names(self) -> list[str]:
+        return {"reg": ["prediction"], "cls": ["probability"], "multi": ["probability", "prediction"]}[self.kind]
+
+    def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Score ``df`` in Arrow batches with dropout off; keep the listed columns."""
+        spark = df.sparkSession
+        ship_package(spark)
+        spec = spark.sparkContext.broadcast(_pack({"theta": self.theta}))
+        arch, kind, feats, keep = self.arch, self.kind, list(self.features), list(keep)
+        names = self.output_names()
+
+        def score(batches):
+            net = networks.build(arch, len(feats))
+            ps = networks.unflatten(_unpack(spec.value)["theta"], net.shapes())
+            for pdf in batches:
+                x = pdf[feats].to_numpy(dtype=np.float64)
+                out, _ = net.forward(ps, x, False, None) if len(x) else (np.zeros((0, 2)), None)
+                res = networks.outputs(kind, out) if len(x) else np.zeros((0, len(names)))
+                frame = pdf[keep].copy()
+                for i, n in enumerate(names):
+                    frame[n] = res[:, i]
+                yield frame
+
+        schema = df.select(*keep).schema
+        for n in names:
+            schema = schema.add(n, "double")
+        return df.select(*set([*keep, *feats])).mapInPandas(score, schema)
+
+    # storage ---------------------------------------------------------------
+    def save(self, spark: SparkSession, path: str, prep_json: str | None = None) -> None:
+        """Store architecture, feature list, weights and preprocessing together."""
+        meta = json.dumps({"arch": self.arch, "features": self.features, "labels": self.labels,
+                           "history": self.history, "prep": prep_json})
+        row = (meta, bytearray(_pack({"theta": self.theta})))
+        spark.createDataFrame([row], "meta string, weights binary").coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> tuple["NeuralModel", str | None]:
+        from mergewise.sources.storage import exists
+
+        if not exists(spark, path):
+            raise FileNotFoundError(f"no saved model at {path}")
+        row = spark.read.parquet(path).first()
+        if row is None:
+            raise FileNotFoundError(f"no saved model at {path}")
+        meta = json.loads(row["meta"])
+        theta = _unpack(bytes(row["weights"]))["theta"]
+        model = cls(meta["arch"], meta["features"], meta["labels"], theta, [tuple(h) for h in meta["history"]])
+        return model, meta.get("prep")
+
+
+def _training_partitions(df: DataFrame, key: Sequence[str], rows_per_partition: int) -> DataFrame:
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    ordered = df.repartition(parts, *key).sortWithinPartitions(*key)
+    return materialize(ordered).persist()
+
+
+def fit(
+    train: DataFrame,
+    valid: DataFrame,
+    arch: str,
+    features: Sequence[str],
+    labels: Sequence[str],
+    key: Sequence[str] = ("repo", "number"),
+    lr: float = 1e-3,
+    batch: int = 64,
+    max_epochs: int = 100,
+    patience: int = 10,
+    seed: int = 42,
+    restore_best: bool = True,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> NeuralModel:
+    """Train ``arch`` on ``train`` with early stopping on ``valid``.
+
+    Training and validation rows share the materialised partitions (a flag
+    column tells them apart), so one Spark job per epoch both scores the
+    previous epoch's weights on the validation rows and runs this epoch's
+    Adam steps on the training rows.
+    """
+    spark = train.sparkSession
+    ship_package(spark)
+    features, labels = list(features), list(labels)
+    kind = networks.KINDS[arch]
+    cols = [*key, *features, *labels]
+    both = train.select(*cols, F.lit(False).alias("__valid")).unionByName(
+        valid.select(*cols, F.lit(True).alias("__valid"))
+    )
+    data = _training_partitions(both, key, rows_per_partition)
+
+    net = networks.build(arch, len(features))
+    theta = networks.flatten(net.init(np.random.default_rng(seed)))
+    m, v, t = np.zeros_like(theta), np.zeros_like(theta), 0
+    best, best_loss, stale, history = theta.copy(), math.inf, 0, []
+    last_train_loss = math.nan
+
+    for epoch in range(1, max_epochs + 2):
+        do_train = epoch <= max_epochs
+        state = spark.sparkContext.broadcast(_pack({"theta": theta, "m": m, "v": v, "t": np.array([t])}))
+
+        def run(batches, state=state, epoch=epoch, do_train=do_train):
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames)
+            s = _unpack(state.value)
+            local = networks.build(arch, len(features))
+            is_val = pdf["__valid"].to_numpy(dtype=bool)
+            xv = pdf.loc[is_val, features].to_numpy(dtype=np.float64)
+            yv = pdf.loc[is_val, labels].to_numpy(dtype=np.float64)
+            val_sum = 0.0
+            if len(xv):
+                ps = networks.unflatten(s["theta"], local.shapes())
+                out, _ = local.forward(ps, xv, False, None)
+                val_sum = float(networks.per_row_loss(kind, out, yv).sum())
+            x = pdf.loc[~is_val, features].to_numpy(dtype=np.float64)
+            y = pdf.loc[~is_val, labels].to_numpy(dtype=np.float64)
+            packed, total, tt = b"", 0.0, int(s["t"][0])
+            if do_train and len(x):
+                rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+                th, mm, vv, tt, total = networks.adam_epoch(
+                    local, kind, s["theta"], s["m"], s["v"], tt, x, y, rng, lr=lr, batch=batch
+                )
+                packed = _pack({"theta": th, "m": mm, "v": vv})
+            yield pd.DataFrame({"n": [float(len(x))], "loss": [total], "t": [float(tt)], "state": [packed],
+                                "val_sum": [val_sum], "val_n": [float(len(xv))]})
+
+        schema = "n double, loss double, t double, state binary, val_sum double, val_n double"
+        parts = data.mapInPandas(run, schema).collect()
+        state.unpersist()
+
+        val_n = sum(p["val_n"] for p in parts)
+        val_loss = sum(p["val_sum"] for p in parts) / val_n if val_n else math.inf
+        if epoch > 1:
+            history.append((epoch - 1, float(last_train_loss), float(val_loss)))
+            if val_loss < best_loss:
+                best_loss, best, stale = val_loss, theta.copy(), 0
+            else:
+                stale += 1
+                if stale >= patience:
+                    break
+        if not do_train:
+            break
+
+        trained = [p for p in parts if p["n"] > 0]
+        total_n = sum(p["n"] for p in trained)
+        if total_n == 0:
+            raise ValueError("no training rows")
+        acc = {"theta": 0.0, "m": 0.0, "v": 0.0}
+        for p in trained:
+            arrays = _unpack(bytes(p["state"]))
+            for k in acc:
+                acc[k] = acc[k] + arrays[k] * (p["n"] / total_n)
+        theta, m, v = acc["theta"], acc["m"], acc["v"]
+        t = int(round(sum(p["t"] * p["n"] for p in trained) / total_n))
+        last_train_loss = sum(p["loss"] for p in trained) / total_n
+
+    data.unpersist()
+    final = best if restore_best else theta
+    return NeuralModel(arch, features, labels, final, history)
+
+
+def validation_loss(model: NeuralModel, rows: DataFrame, key: Sequence[str]) -> float:
+    """Mean per-row loss of ``model`` on ``rows`` (dropout off), averaged by Spark."""
+    spark = rows.sparkSession
+    spec = spark.sparkContext.broadcast(_pack({"theta": model.theta}))
+    arch, kind, feats, labels = model.arch, model.kind, model.features, model.labels
+
+    def losses(batches):
+        net = networks.build(arch, len(feats))
+        ps = networks.unflatten(_unpack(spec.value)["theta"], net.shapes())
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            out, _ = net.forward(ps, pdf[feats].to_numpy(dtype=np.float64), False, None)
+            yield pd.DataFrame({"loss": networks.per_row_loss(kind, out, pdf[labels].to_numpy(dtype=np.float64))})
+
+    value = rows.select(*feats, *labels).mapInPandas(losses, "loss double").agg(F.avg("loss")).first()[0]
+    spec.unpersist()
+    return float(value) if value is not None else math.inf
+
+
+def history_frame(spark: SparkSession, model: NeuralModel) -> DataFrame:
+    """Per-epoch mean training and validation loss."""
+    return spark.createDataFrame(
+        [(int(e), float(a), float(b)) for e, a, b in model.history], "epoch int, train_loss double, validation_loss double"
+    )

@@ -1,0 +1,110 @@
+"""Neural recipes: prepared crawl datasets, a network, early stopping, scoring.
+
+Early stopping watches the loss on the test rows by default, as the
+original experiments did (``validation='test'``); ``validation='train_tail'``
+holds out the last 10% of the training rows by creation time instead, which
+keeps the test rows unseen.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mergewise.functions import to_label
+from mergewise.models.neural import NeuralModel, fit
+from mergewise.operators.prep import Preprocessor
+from mergewise.plans import datasets
+
+KEY = ("repo", "number")
+RAW_DURATIONS = ["last_pr_update", "last_comment_update"]
+LOG_DURATIONS = ["log_last_pr_update", "log_last_comment_update"]
+
+
+@dataclass
+class NeuralRun:
+    model: NeuralModel
+    prep: Preprocessor
+    data: DataFrame
+    predictions: DataFrame
+
+
+def _validation(data: DataFrame, validation: str) -> tuple[DataFrame, DataFrame]:
+    train = data.filter(F.col("split") == "train")
+    if validation == "test":
+        return train, data.filter(F.col("split") == "test")
+    ranked = datasets.chronological_split(train.drop("rank"), "created_at", KEY, 0.9, split_as="__part", rank_as="__r")
+    return ranked.filter(F.col("__part") == "train"), ranked.filter(F.col("__part") == "test")
+
+
+def ttc_data(features: DataFrame, variant: str) -> tuple[DataFrame, Preprocessor]:
+    """'mlp': rows with 0 <= TTC <= 1000, log durations only;
+    'raw': rows with TTC >= 0, raw durations, no logs."""
+    if variant == "mlp":
+        rows = datasets.regression_rows(features)
+        cols = [c for c in datasets.feature_lists(features)["all"] if c not in RAW_DURATIONS]
+    else:
+        rows = datasets.regression_rows(features, hi=None)
+        cols = [c for c in datasets.feature_lists(features)["all"] if c not in LOG_DURATIONS]
+    p = datasets.prepare(rows, cols, ["ttc_hours", "log_ttc_hours"])
+    return p.rows, p.prep
+
+
+def train_ttc(features: DataFrame, arch: str, variant: str, validation: str = "test", **kw) -> NeuralRun:
+    data, prep = ttc_data(features, variant)
+    train, valid = _validation(data, validation)
+    model = fit(train, valid, arch, prep.features, ["log_ttc_hours"], key=KEY, **kw)
+    test = data.filter(F.col("split") == "test")
+    scored = model.transform(test, [*KEY, "ttc_hours"])
+    pred = scored.select(*KEY, F.col("ttc_hours").alias("actual"), F.expm1("prediction").alias("predicted"))
+    return NeuralRun(model, prep, data, pred)
+
+
+def train_merge(features: DataFrame, arch: str, validation: str = "test", **kw) -> NeuralRun:
+    p = datasets.classification_dataset(features)
+    data = p.rows
+    train, valid = _validation(data, validation)
+    model = fit(train, valid, arch, p.prep.features, ["label"], key=KEY, **kw)
+    scored = model.transform(data.filter(F.col("split") == "test"), [*KEY, "label"])
+    pred = scored.select(
+        *KEY, F.col("label").cast("int").alias("actual"), "probability", to_label("probability").alias("predicted")
+    )
+    return NeuralRun(model, p.prep, data, pred)
+
+
+def train_multitask(features: DataFrame, validation: str = "test", **kw) -> NeuralRun:
+    p = datasets.multitask_dataset(features)
+    data = p.rows.withColumn("ttc_hours", F.expm1("log_ttc_hours"))
+    train, valid = _validation(data, validation)
+    model = fit(train, valid, "multitask", p.prep.features, ["label_merged", "log_ttc_hours"], key=KEY, **kw)
+    scored = model.transform(data.filter(F.col("split") == "test"), [*KEY, "label_merged", "log_ttc_hours"])
+    pred = scored.select(
+        *KEY,
+        F.col("label_merged").cast("int").alias("actual_merged"),
+        "probability",
+        to_label("probability").alias("predicted_merged"),
+        F.expm1("log_ttc_hours").alias("actual_hours"),
+        F.expm1("prediction").alias("predicted_hours"),
+    )
+    return NeuralRun(model, p.prep, data, pred)
+
+
+def save_run(spark: SparkSession, run: NeuralRun, path: str) -> None:
+    run.model.save(spark, path, run.prep.to_json())
+
+
+def score_saved(spark: SparkSession, path: str, features: DataFrame, variant: str = "mlp") -> DataFrame:
+    """Load a saved time-to-close network with its preprocessing and score the
+    test rows; medians and scaler come from the saved model, not refitted."""
+    model, prep_json = NeuralModel.load(spark, path)
+    prep = Preprocessor.from_json(prep_json)
+    if variant == "mlp":
+        rows = datasets.regression_rows(features)
+    else:
+        rows = datasets.regression_rows(features, hi=None)
+    split = datasets.split(rows.select(*KEY, "created_at", "ttc_hours", *prep.features))
+    test = prep.transform(split.filter(F.col("split") == "test"))
+    scored = model.transform(test, list(KEY))
+    return scored.select(*KEY, F.expm1("prediction").alias("prediction"))

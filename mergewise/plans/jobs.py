@@ -17,7 +17,8 @@ from mergewise.operators.prep import Preprocessor
 from mergewise.operators.prep import balanced_weights as _weights
 from mergewise.operators.prep import polynomial_terms as _poly
 from mergewise.operators.quantiles import approx_medians, approx_quantiles, exact_medians
-from mergewise.plans import crawl, datasets, ingest, reports, workbook
+from mergewise.models.neural import history_frame
+from mergewise.plans import crawl, datasets, deep, ingest, reports, training, workbook
 from mergewise.session import output_dir, run_folder
 from mergewise.sources import responses as R
 from mergewise.sources.csv import read_csv, write_csv
@@ -476,3 +477,128 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     if not write_csv(src, path):
         return spark.createDataFrame([], PR_LIST)
     return read_csv(spark, path, PR_LIST)
+
+
+# --- classical models ---------------------------------------------------------------
+
+
+def _finish(spark: SparkSession, name: str, trained: training.Trained) -> DataFrame:
+    """Write a recipe's reports next to its predictions and return the predictions."""
+    out = run_folder(spark, name)
+    for report, df in trained.reports.items():
+        df.write.mode("overwrite").parquet(table_path(out, report))
+    return trained.predictions
+
+
+def train_ridge_ttc(spark: SparkSession, root: str) -> DataFrame:
+    return _finish(spark, "train_ridge_ttc", training.train_ridge_ttc(spark, wide_table(spark, root)))
+
+
+def train_poly_ttc(spark: SparkSession, root: str) -> DataFrame:
+    return _finish(spark, "train_poly_ttc", training.train_poly_ttc(spark, wide_table(spark, root)))
+
+
+def train_logistic_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _finish(spark, "train_logistic_merge", training.train_logistic_merge(spark, wide_table(spark, root)))
+
+
+def train_logistic_report_merge(spark: SparkSession, root: str) -> DataFrame:
+    t = training.train_logistic_report_merge(spark, features_frame(spark, root))
+    return _finish(spark, "train_logistic_report_merge", t)
+
+
+def train_forest_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _finish(spark, "train_forest_merge", training.train_forest_merge(spark, features_frame(spark, root)))
+
+
+def train_forest_ttc(spark: SparkSession, root: str) -> DataFrame:
+    return _finish(spark, "train_forest_ttc", training.train_forest_ttc(spark, features_frame(spark, root)))
+
+
+def top_importances(spark: SparkSession, root: str) -> DataFrame:
+    return training.train_forest_ttc(spark, features_frame(spark, root)).reports["top_importances"]
+
+
+def ridge_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    return training.ridge_coefficients(spark, features_frame(spark, root))
+
+
+def top_coefficients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return training.top_coefficients(ridge_coefficients(spark, root), k)
+
+
+def ols_poly_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    return training.ols_poly_coefficients(spark, wide_table(spark, root))
+
+
+# --- neural models ----------------------------------------------------------------
+
+
+def _neural_finish(spark: SparkSession, name: str, run: deep.NeuralRun) -> DataFrame:
+    out = run_folder(spark, name)
+    deep.save_run(spark, run, f"{out}/model")
+    history_frame(spark, run.model).write.mode("overwrite").parquet(table_path(out, "history"))
+    return run.predictions
+
+
+def train_mlp_ttc(spark: SparkSession, root: str) -> DataFrame:
+    return _neural_finish(spark, "train_mlp_ttc", deep.train_ttc(features_frame(spark, root), "mlp", "mlp"))
+
+
+def train_wide_deep_ttc(spark: SparkSession, root: str) -> DataFrame:
+    run = deep.train_ttc(features_frame(spark, root), "wide_deep_reg", "raw")
+    return _neural_finish(spark, "train_wide_deep_ttc", run)
+
+
+def train_deep_cross_ttc(spark: SparkSession, root: str) -> DataFrame:
+    run = deep.train_ttc(features_frame(spark, root), "deep_cross_reg", "raw")
+    return _neural_finish(spark, "train_deep_cross_ttc", run)
+
+
+def train_mlp_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _neural_finish(spark, "train_mlp_merge", deep.train_merge(features_frame(spark, root), "mlp_cls"))
+
+
+def train_wide_deep_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _neural_finish(spark, "train_wide_deep_merge", deep.train_merge(features_frame(spark, root), "wide_deep_cls"))
+
+
+def train_deep_cross_merge(spark: SparkSession, root: str) -> DataFrame:
+    run = deep.train_merge(features_frame(spark, root), "deep_cross_cls")
+    return _neural_finish(spark, "train_deep_cross_merge", run)
+
+
+def train_multitask(spark: SparkSession, root: str) -> DataFrame:
+    run = deep.train_multitask(features_frame(spark, root))
+    out = run_folder(spark, "train_multitask")
+    deep.save_run(spark, run, f"{out}/model")
+    s = run.predictions.select(
+        F.col("actual_merged").alias("y"), "probability", F.log1p("actual_hours").alias("ly"),
+        F.log1p("predicted_hours").alias("lp"),
+    )
+    reports.multitask_metrics(s, "y", "probability", "ly", "lp").write.mode("overwrite").parquet(table_path(out, "report"))
+    return run.predictions
+
+
+def neural_training_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per-epoch training and validation loss of the time-to-close network."""
+    run = deep.train_ttc(features_frame(spark, root), "mlp", "mlp")
+    return history_frame(spark, run.model)
+
+
+def neural_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Batch-score every prepared PR (train and test) with the trained
+    time-to-close network: predicted hours per PR, dropout off."""
+    run = deep.train_ttc(features_frame(spark, root), "mlp", "mlp")
+    scored = run.model.transform(run.data, [*KEY, "split"])
+    return scored.select(*KEY, "split", F.expm1("prediction").alias("predicted_hours"))
+
+
+def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the time-to-close network, then load it as a later run
+    would and score the test rows with the saved medians and scaler."""
+    features = features_frame(spark, root)
+    run = deep.train_ttc(features, "mlp", "mlp")
+    path = f"{run_folder(spark, 'evaluate_saved_model')}/model"
+    deep.save_run(spark, run, path)
+    return deep.score_saved(spark, path, features_frame(spark, root))
