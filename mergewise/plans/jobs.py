@@ -21,6 +21,7 @@ from mergewise.models.neural import history_frame
 from mergewise.plans import crawl, datasets, deep, ingest, reports, training, workbook
 from mergewise.session import output_dir, run_folder
 from mergewise.sources import responses as R
+from mergewise.streaming import ingest as streams
 from mergewise.sources.csv import read_csv, write_csv
 from mergewise.sources.schemas import PR_LIST, TABLES
 from mergewise.sources.storage import exists, input_fingerprint
@@ -516,7 +517,12 @@ def train_forest_ttc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_importances(spark: SparkSession, root: str) -> DataFrame:
-    return training.train_forest_ttc(spark, features_frame(spark, root)).reports["top_importances"]
+    t = training.train_forest_ttc(spark, features_frame(spark, root), with_oob=False)
+    return t.reports["top_importances"]
+
+
+def forest_oob_score(spark: SparkSession, root: str) -> DataFrame:
+    return training.forest_oob_score(features_frame(spark, root))
 
 
 def ridge_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -602,3 +608,24 @@ def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'evaluate_saved_model')}/model"
     deep.save_run(spark, run, path)
     return deep.score_saved(spark, path, features_frame(spark, root))
+
+
+# --- streaming ----------------------------------------------------------------------
+
+
+def streaming_response_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored responses (files under ``api_responses.parquet``) into
+    flat review rows; returns the table after all available input."""
+    out = run_folder(spark, "streaming_response_ingest")
+    queries = streams.start_review_ingest(spark, table_path(root, "api_responses"), out, f"{out}/_checkpoints")
+    streams.run_to_end(queries)
+    return streams.streamed_reviews(spark, out)
+
+
+def streaming_review_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the review rows against the static PR list; returns per-PR review
+    counts and hours to the latest review after all available input."""
+    out = run_folder(spark, "streaming_review_latency")
+    q = streams.start_review_latency(spark, table_path(root, "pr_reviews"), out, f"{out}/_checkpoint")
+    streams.run_to_end(q)
+    return streams.streamed_latency(spark, out, Tables(spark, root).pr_list)

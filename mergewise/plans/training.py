@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mergewise.functions import safe_log1p, to_label
 from mergewise.metrics import evaluation as ev
-from mergewise.models import linear, mllib
+from mergewise.models import bagging, linear, mllib
 from mergewise.operators.prep import Preprocessor, balanced_weights, polynomial_terms
 from mergewise.operators.profile import kernel_density
 from mergewise.plans import datasets, workbook
@@ -209,7 +209,16 @@ def train_forest_merge(spark: SparkSession, features: DataFrame, trees: int = 10
     return Trained(pred, reports, model, prep)
 
 
-def train_forest_ttc(spark: SparkSession, features: DataFrame, trees: int = 100, seed: int = 42) -> Trained:
+def forest_oob_score(features: DataFrame, trees: int = 100, seed: int = 42) -> DataFrame:
+    """Out-of-bag R^2 of a bootstrap forest on the log time to close (train rows)."""
+    p = datasets.regression_dataset(features)
+    train = p.rows.filter(F.col("split") == "train")
+    return bagging.oob_score(train, p.prep.features, "log_ttc_hours", CRAWL_KEY, trees=trees, seed=seed)
+
+
+def train_forest_ttc(
+    spark: SparkSession, features: DataFrame, trees: int = 100, seed: int = 42, with_oob: bool = True
+) -> Trained:
     p = datasets.regression_dataset(features)
     cols = p.prep.features
     model = mllib.fit_forest_regressor(p.rows.filter(F.col("split") == "train"), cols, "log_ttc_hours", trees, seed)
@@ -220,6 +229,9 @@ def train_forest_ttc(spark: SparkSession, features: DataFrame, trees: int = 100,
         **_hours_report(pred),
         "top_importances": mllib.top_k(imp, "importance", 10).select("rank", "feature", "importance"),
     }
+    if with_oob:
+        train = p.rows.filter(F.col("split") == "train")
+        reports["oob_score"] = bagging.oob_score(train, cols, "log_ttc_hours", CRAWL_KEY, trees=trees, seed=seed)
     return Trained(pred, reports, model, p.prep)
 
 

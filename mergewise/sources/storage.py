@@ -36,3 +36,18 @@ def input_fingerprint(df: DataFrame) -> str:
         h.update(f.encode())
     h.update(df.schema.json().encode())
     return h.hexdigest()[:16]
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def read_stream_parquet(spark: SparkSession, path: str, schema):
+    """A file stream over a table: its folder of part files, or - for a table
+    stored as one file - the files of that name in its parent folder."""
+    reader = spark.readStream.schema(schema)
+    if any(ch in path for ch in "*?[{") or is_directory(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
