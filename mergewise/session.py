@@ -16,6 +16,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "mergewise.output.dir"
@@ -56,14 +57,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
-
-    Used where a later step must see exactly the same partitions and rows as
-    an earlier one (partition offsets of a global order), and where executor
-    loss must not force a recomputation that could sample differently.
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a later step must see exactly the same rows and values as an
+    earlier one (partition offsets of a global order, the epochs of a
+    training loop), and where executor loss must not force a recomputation
+    that could sample differently. The rows are persisted while the
+    checkpoint is written, so the plan is computed once rather than once for
+    the action and again for the checkpoint files.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 _SHIPPED: set[str] = set()
