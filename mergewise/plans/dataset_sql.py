@@ -338,6 +338,41 @@ FIRST_ROWS_PREVIEW = f"""{_BASE}
 SELECT repo, number, title_length, body_length, merged = 1 AS merged, merge_proportion, additions, contributions,
        last_comment_update FROM allrows ORDER BY repo, number LIMIT 5"""
 
+CLASSIFICATION_REPORT = f"""{_BASE}, s AS ({_SCORED_B}), c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn,
+         count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn FROM s
+), k AS (
+  SELECT *, CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0,
+            CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1
+  FROM c
+), f AS (
+  SELECT *, CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+            CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1 FROM k
+)
+SELECT '0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, tn + fp AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, tp + fn FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0 ELSE (tp + tn) / n END, n FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN n = 0 THEN 0 ELSE (p0 * (tn + fp) + p1 * (tp + fn)) / n END,
+  CASE WHEN n = 0 THEN 0 ELSE (r0 * (tn + fp) + r1 * (tp + fn)) / n END,
+  CASE WHEN n = 0 THEN 0 ELSE (f0 * (tn + fp) + f1 * (tp + fn)) / n END, n FROM f"""
+
+ROC_CURVE = f"""{_COUNTS}, pts AS (
+  SELECT score, tp, fp, P, N FROM cum
+  UNION ALL SELECT (SELECT max(score) FROM cum) + 1, 0, 0, (SELECT max(P) FROM cum), (SELECT max(N) FROM cum)
+  WHERE EXISTS (SELECT 1 FROM cum)
+), nb AS (
+  SELECT *, lag(tp) OVER w AS tp0, lag(fp) OVER w AS fp0, lead(tp) OVER w AS tp2, lead(fp) OVER w AS fp2
+  FROM pts WINDOW w AS (ORDER BY score DESC)
+), kept AS (
+  SELECT * FROM nb WHERE tp0 IS NULL OR tp2 IS NULL OR NOT (tp - tp0 = tp2 - tp AND fp - fp0 = fp2 - fp)
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC) - 1 AS INTEGER) AS point, score AS threshold,
+       CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr FROM kept"""
+
 REFERENCE_SQL = {
     "log_duration_features": LOG_DURATION_FEATURES,
     "chronological_split": CHRONOLOGICAL_SPLIT,
@@ -368,4 +403,6 @@ REFERENCE_SQL = {
     "error_histograms": ERROR_HISTOGRAMS,
     "probability_density": PROBABILITY_DENSITY,
     "first_rows_preview": FIRST_ROWS_PREVIEW,
+    "classification_report": CLASSIFICATION_REPORT,
+    "roc_curve": ROC_CURVE,
 }

@@ -120,6 +120,21 @@ CRAWL_INGEST = "\nUNION ALL\n".join(
     + [f"SELECT 'quarantine', (SELECT count(*) FROM (WITH {_CHECKED} SELECT * FROM r WHERE reason IN ('http_status', 'bad_json')))"]
 )
 
+INCREMENTAL_CRAWL_UPSERT = f"""SELECT repo, number, state, updated_at, closed_at, merged_at, merged, comments, commits,
+  additions, deletions, changed_files FROM ({PR_DETAILS_FROM_RESPONSES}) AS merged_details"""
+
+
+def _crawl_to_feature_table() -> str:
+    from mergewise.plans.sql import load
+
+    body = "\n".join(line for line in load("crawled_features").splitlines() if not line.startswith("--")).strip()
+    assert body.startswith("WITH ")
+    flat = ",\n".join(f"{name} AS ({sql})" for name, sql in _COUNTS_OF.items() if name != "pr_files")
+    return f"WITH {flat},\n{body[len('WITH '):]}"
+
+
+CRAWL_TO_FEATURE_TABLE = _crawl_to_feature_table()
+
 REFERENCE_SQL = {
     "response_validation": RESPONSE_VALIDATION,
     "pr_list_from_responses": PR_LIST_FROM_RESPONSES,
@@ -128,4 +143,8 @@ REFERENCE_SQL = {
     "pr_reviews_from_responses": PR_REVIEWS_FROM_RESPONSES,
     "contributors_from_responses": CONTRIBUTORS_FROM_RESPONSES,
     "crawl_ingest": CRAWL_INGEST,
+    "resume_crawl_ingest": CRAWL_INGEST,
+    "streaming_response_ingest": PR_REVIEWS_FROM_RESPONSES,
+    "incremental_crawl_upsert": INCREMENTAL_CRAWL_UPSERT,
+    "crawl_to_feature_table": CRAWL_TO_FEATURE_TABLE,
 }
