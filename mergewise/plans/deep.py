@@ -108,3 +108,22 @@ def score_saved(spark: SparkSession, path: str, features: DataFrame, variant: st
     test = prep.transform(split.filter(F.col("split") == "test"))
     scored = model.transform(test, list(KEY))
     return scored.select(*KEY, F.expm1("prediction").alias("prediction"))
+
+
+def score_saved_model(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
+    """Score the test rows of the dataset a saved network was trained on,
+    with its saved medians and scaler (nothing is refitted)."""
+    model, prep_json = NeuralModel.load(spark, path)
+    prep = Preprocessor.from_json(prep_json)
+    if model.kind == "reg":
+        variant = "mlp" if "log_last_pr_update" in prep.features else "raw"
+        return score_saved(spark, path, features, variant)
+    if model.kind == "cls":
+        rows = datasets.with_targets(features).withColumn("label", F.col("merged").cast("int"))
+        keep = ["label"]
+    else:
+        rows = datasets.regression_rows(features).withColumn("label_merged", F.col("merged").cast("int"))
+        keep = ["label_merged", "log_ttc_hours"]
+    split = datasets.split(rows.select(*KEY, "created_at", *keep, *prep.features))
+    test = prep.transform(split.filter(F.col("split") == "test"))
+    return model.transform(test, [*KEY, *keep])

@@ -126,3 +126,20 @@ def test_limits_keep_newest_per_repo(spark):
     assert len(limited) == sum(min(4, len(v)) for v in by_repo.values())
     contrib = R.contributors_from_responses(r, limit=2).groupBy("repo").count().collect()
     assert all(c["count"] <= 2 for c in contrib)
+
+
+def test_crawler_csv_keeps_crlf_text_and_reads_na_tokens(spark):
+    from mergewise.sources.csv import read_crawl_csv
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Invented crawler output: CR LF records with a CR LF inside a quoted body.
+    with open(f"{base}/crlf.csv", "wb") as f:
+        f.write(b'number,body,title\r\n1,"x\r\ny",NA\r\n2,,"t, u"\r\n')
+    with open(f"{base}/lf.csv", "wb") as f:
+        f.write(b'number,body,title\n1,"x\r\ny",NA\n2,,"t, u"\n')
+    for name in ("crlf.csv", "lf.csv"):
+        rows = [tuple(r) for r in read_crawl_csv(spark, f"{base}/{name}", PR_NUMBER_SCHEMA).orderBy("number").collect()]
+        assert rows == [(1, "x\r\ny", None), (2, None, "t, u")]
+
+
+PR_NUMBER_SCHEMA = "number bigint, body string, title string"

@@ -146,3 +146,18 @@ def test_poisson_bag_weights(spark):
     assert abs(w.mean() - 1) < 0.03 and abs((w == 0).mean() - math.exp(-1)) < 0.015
     again = df.select(poisson_weight(["repo", "number"], 3, 42).alias("w")).toPandas()["w"].to_numpy()
     assert np.array_equal(w, again)
+
+
+def test_recipe_trained_then_evaluated_in_a_later_run(spark):
+    from mergewise.plans.recipes import run_experiment
+    from tests.conftest import sf_dir
+
+    root = sf_dir("sf0.01")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    first = run_experiment(spark, root, "mlp_cls", model_path=path)["predictions"]
+    later = run_experiment(spark, root, "mlp_cls", train=False, model_path=path)["predictions"]
+    a = first.orderBy("repo", "number").toPandas()
+    b = later.orderBy("repo", "number").toPandas()
+    assert list(a["number"]) == list(b["number"]) and np.allclose(a["probability"], b["probability"])
+    with pytest.raises(FileNotFoundError):
+        run_experiment(spark, root, "mlp_reg", train=False, model_path=path + "-missing")
