@@ -39,21 +39,31 @@ FEATURE_COLUMNS = [
 ]
 
 
-def latest_prs(pr_list: DataFrame) -> DataFrame:
+TIME_COLUMNS = ("created_at", "updated_at", "closed_at", "merged_at")
+
+
+def latest_prs(pr_list: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (repo, number): the copy with the latest UTC ``updated_at``,
-    with all four timestamps converted to UTC ``timestamp_ntz``."""
-    utc = pr_list.withColumns({c: to_utc(c) for c in ("created_at", "updated_at", "closed_at", "merged_at")})
+    with the timestamps converted to UTC ``timestamp_ntz``.
+
+    ``columns`` limits the carried columns before the shuffle, so large text
+    such as ``body`` is neither read nor moved when a job does not need it.
+    """
+    if columns is not None:
+        keep = [c for c in pr_list.columns if c in set(columns) | set(PR_KEY) | {"updated_at"}]
+        pr_list = pr_list.select(*keep)
+    utc = pr_list.withColumns({c: to_utc(c) for c in TIME_COLUMNS if c in pr_list.columns})
     return latest_by(utc, PR_KEY, [F.col("updated_at")])
 
 
-def closed_prs(pr_list: DataFrame) -> DataFrame:
+def closed_prs(pr_list: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Closed PRs (state exactly 'closed'), one per (repo, number)."""
-    return latest_prs(pr_list.filter(F.col("state") == "closed"))
+    return latest_prs(pr_list.filter(F.col("state") == "closed"), columns)
 
 
 def closed_pr_durations(pr_list: DataFrame) -> DataFrame:
     """UTC times, merge flag and signed hours to close and to last update."""
-    prs = closed_prs(pr_list)
+    prs = closed_prs(pr_list, list(TIME_COLUMNS))
     return prs.select(
         "repo",
         "number",
@@ -87,7 +97,7 @@ def author_merge_rate(pr_list: DataFrame) -> DataFrame:
     This is the rate the feature table uses; it includes the PR's own outcome
     (it is known only after closing) and PRs that lack details.
     """
-    return merge_rate_of(closed_prs(pr_list))
+    return merge_rate_of(closed_prs(pr_list, ["user_login", "merged_at"]))
 
 
 def merge_rate_of(closed: DataFrame) -> DataFrame:
@@ -106,7 +116,7 @@ def contributor_counts(contributors: DataFrame) -> DataFrame:
 
 def contributions_lookup(pr_list: DataFrame, contributors: DataFrame) -> DataFrame:
     """Each PR's author and the author's contributions in that repo (0 if unlisted)."""
-    prs = latest_prs(pr_list).select("repo", "number", F.col("user_login").alias("author"))
+    prs = latest_prs(pr_list, ["user_login"]).select("repo", "number", F.col("user_login").alias("author"))
     counts = contributor_counts(contributors).withColumnRenamed("login", "author")
     return prs.join(counts, ["repo", "author"], "left").select(
         "repo",
@@ -125,7 +135,7 @@ def review_activity(pr_reviews: DataFrame) -> DataFrame:
 
 
 def last_review_hours(pr_list: DataFrame, pr_reviews: DataFrame) -> DataFrame:
-    prs = latest_prs(pr_list).select("repo", "number", "created_at")
+    prs = latest_prs(pr_list, ["created_at"]).select("repo", "number", "created_at")
     act = review_activity(pr_reviews)
     return prs.join(act, PR_KEY, "left").select(
         "repo",
@@ -136,7 +146,7 @@ def last_review_hours(pr_list: DataFrame, pr_reviews: DataFrame) -> DataFrame:
 
 
 def text_lengths(pr_list: DataFrame) -> DataFrame:
-    prs = latest_prs(pr_list)
+    prs = latest_prs(pr_list, ["title", "body"])
     return prs.select(
         "repo",
         "number",
@@ -147,7 +157,8 @@ def text_lengths(pr_list: DataFrame) -> DataFrame:
 
 def latest_pr_details(pr_details: DataFrame) -> DataFrame:
     """One detail snapshot per PR (latest UTC ``updated_at``) with its fetch count."""
-    utc = pr_details.withColumn("updated_at", to_utc("updated_at"))
+    keep = ["repo", "number", "updated_at", "state", "merged", "commits", "additions", "deletions", "changed_files"]
+    utc = pr_details.select(*keep).withColumn("updated_at", to_utc("updated_at"))
     latest = latest_by(utc, PR_KEY, [F.col("updated_at")], count_as="fetch_count")
     return latest.select(
         "repo",
@@ -172,7 +183,7 @@ def crawled_features(
     PRs, inner join to the latest details, contributions lookup, and hours
     to the latest review. Times come from ``pr_list``.
     """
-    prs = closed_prs(pr_list)
+    prs = closed_prs(pr_list, ["title", "user_login", "body", *TIME_COLUMNS])
     rate = merge_rate_of(prs).select("repo", "user_login", "merge_proportion")
     details = latest_pr_details(pr_details).select("repo", "number", "additions", "deletions", "changed_files")
     counts = contributor_counts(contributors).withColumnRenamed("login", "user_login")
@@ -209,7 +220,7 @@ def per_repo_summary(pr_list: DataFrame) -> DataFrame:
     """Per repository: PRs, closed and merged counts, merge rate, median hours
     to close (interpolated, over closed PRs with a non-negative duration) and
     distinct authors."""
-    prs = latest_prs(pr_list)
+    prs = latest_prs(pr_list, ["state", "user_login", "created_at", "closed_at", "merged_at"])
     closed = F.col("state") == "closed"
     counts = prs.groupBy("repo").agg(
         F.count(F.lit(1)).alias("prs"),

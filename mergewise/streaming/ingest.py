@@ -121,7 +121,7 @@ def start_review_latency(
 
 def streamed_latency(spark: SparkSession, out: str, pr_list: DataFrame) -> DataFrame:
     """Hours from creation to the latest review for every PR of ``pr_list``."""
-    prs = latest_prs(pr_list).select("repo", "number", "created_at")
+    prs = latest_prs(pr_list, ["created_at"]).select("repo", "number", "created_at")
     if exists(spark, f"{out}/updates"):
         updates = spark.read.parquet(f"{out}/updates")
         newest = updates.groupBy("repo", "pr_number").agg(
