@@ -242,3 +242,58 @@ def per_repo_summary(pr_list: DataFrame) -> DataFrame:
         "median_ttc_hours",
         F.col("authors").cast("bigint"),
     )
+
+
+def pr_file_stats(pr_files: DataFrame) -> DataFrame:
+    """Per PR: changed files and their size from the file lists.
+
+    A file list fetched twice counts once (rows are deduplicated on PR, file
+    name and blob id). ``binary_files`` have no patch text, ``test_files``
+    have 'test' in their path, ``directories`` counts distinct top-level
+    folders. Aggregates are partial per task, so a PR with thousands of
+    files is combined before its shuffle.
+    """
+    files = pr_files.select("repo", "pr_number", "filename", "sha", "additions", "deletions", "changes", "patch")
+    files = files.dropDuplicates(["repo", "pr_number", "filename", "sha"])
+    top = F.when(F.instr("filename", "/") > 0, F.substring_index("filename", "/", 1)).otherwise(F.lit(""))
+    return files.groupBy("repo", F.col("pr_number").alias("number")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("additions").alias("additions"),
+        F.sum("deletions").alias("deletions"),
+        F.sum("changes").alias("changes"),
+        F.count_if(F.col("patch").isNull()).alias("binary_files"),
+        F.count_if(F.lower("filename").contains("test")).alias("test_files"),
+        F.countDistinct(top).alias("directories"),
+        F.max("changes").alias("largest_change"),
+    ).select(
+        "repo", "number", *[F.col(c).cast("bigint").alias(c) for c in
+                            ("files", "additions", "deletions", "changes", "binary_files", "test_files", "directories", "largest_change")]
+    )
+
+
+def reviewer_activity(pr_list: DataFrame, pr_reviews: DataFrame) -> DataFrame:
+    """Per repository and reviewer: reviews given, PRs reviewed, whether the
+    account is a bot, and the median hours from a PR's creation to the
+    reviewer's submitted reviews of it (interpolated; null without times)."""
+    reviews = pr_reviews.filter(F.col("user_login").isNotNull()).dropDuplicates(["repo", "pr_number", "id"])
+    counts = reviews.groupBy("repo", F.col("user_login").alias("reviewer")).agg(
+        F.countDistinct("id").alias("reviews"),
+        F.countDistinct("pr_number").alias("prs_reviewed"),
+    )
+    created = latest_prs(pr_list, ["created_at"]).select("repo", F.col("number").alias("pr_number"), "created_at")
+    delays = reviews.join(created, ["repo", "pr_number"], "inner").select(
+        "repo",
+        F.col("user_login").alias("reviewer"),
+        hours_between("created_at", to_utc("submitted_at")).alias("hours"),
+    )
+    med = exact_quantiles(delays, "hours", [0.5], group_cols=["repo", "reviewer"]).select(
+        "repo", "reviewer", F.col("value").alias("median_hours_to_review")
+    )
+    return counts.join(med, ["repo", "reviewer"], "left").select(
+        "repo",
+        "reviewer",
+        F.col("reviews").cast("bigint"),
+        F.col("prs_reviewed").cast("bigint"),
+        F.col("reviewer").endswith("[bot]").alias("is_bot"),
+        "median_hours_to_review",
+    )

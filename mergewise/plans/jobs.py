@@ -68,6 +68,15 @@ def per_repo_summary(spark: SparkSession, root: str) -> DataFrame:
     return crawl.per_repo_summary(Tables(spark, root).pr_list)
 
 
+def pr_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.pr_file_stats(Tables(spark, root).pr_files)
+
+
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return crawl.reviewer_activity(t.pr_list, t.pr_reviews)
+
+
 def approx_ttc_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate time-to-close percentiles per repository (bounded sketch per repo)."""
     d = crawl.closed_pr_durations(Tables(spark, root).pr_list).filter(F.col("ttc_hours") >= 0)
