@@ -77,11 +77,44 @@ def global_rank(
     rank_as: str = "rank",
     count_as: str = "__n",
     group_cols: Sequence[str] = (),
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """1-based position of each row in ``order`` (a total order), plus the
-    row count of its group in ``count_as``."""
-    out = running_totals(df, order, {"__one": F.lit(1).cast("bigint")}, group_cols=group_cols)
-    return out.withColumnRenamed("__one_cum", rank_as).withColumnRenamed("__one_total", count_as)
+    """1-based position of each row in ``order`` (a total order), restarting
+    per ``group_cols``, plus the row count of its group in ``count_as``.
+
+    Rows are range-partitioned on (groups, order) and sorted inside each
+    partition, so a row's position inside its partition is read from
+    ``monotonically_increasing_id`` in the same pass; no second shuffle is
+    needed. The offsets table has one row per (partition, group).
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group_cols = list(group_cols)
+    sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
+    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    part = F.spark_partition_id()
+    ranged = ranged.withColumn("__part", part).withColumn(
+        "__pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    )
+    ranged = materialize(ranged)
+    totals = ranged.groupBy("__part", *group_cols).agg(
+        F.count(F.lit(1)).alias("__cnt"), F.min("__pos").alias("__first")
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    if not group_cols:
+        earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy()
+    offsets = totals.select(
+        "__part",
+        *group_cols,
+        "__first",
+        F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__off"),
+        F.sum("__cnt").over(whole).alias(count_as),
+    )
+    joined = ranged.join(F.broadcast(offsets), on=["__part", *group_cols], how="inner")
+    rank = F.col("__off") + (F.col("__pos") - F.col("__first")) + 1
+    return joined.withColumn(rank_as, rank.cast("bigint")).drop("__part", "__pos", "__first", "__off")
 
 
 def chronological_split(

@@ -414,7 +414,7 @@ def contributors_from_responses(spark: SparkSession, root: str, limit: int | Non
 
 def crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write the five crawl tables and the quarantine; return rows per table."""
-    return ingest.crawl_ingest(spark, _responses(spark, root), run_folder(spark, "crawl_ingest"))
+    return ingest.crawl_ingest(spark, _responses(spark, root), f"{output_dir(spark)}/crawl_ingest")
 
 
 def resume_crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +428,7 @@ def resume_crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
 def crawl_to_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the responses, then build and write the feature table from the
     written crawl tables."""
-    out = run_folder(spark, "crawl_to_feature_table")
+    out = f"{output_dir(spark)}/crawl_to_feature_table"
     ingest.crawl_ingest(spark, _responses(spark, root), out)
     t = Tables(spark, out)
     names = {n: t[n] if _written(spark, out, n) else spark.createDataFrame([], schemas_of(n)) for n in
@@ -463,18 +463,15 @@ def incremental_crawl_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_upsert_at(spark: SparkSession, responses: DataFrame, cut) -> DataFrame:
-    out = run_folder(spark, "incremental_crawl_upsert")
+    """Load the responses fetched before ``cut`` into a bucketed store, merge
+    the later ones, and return the merged details of listed PRs."""
+    store = ingest.IncrementalStore(spark, run_folder(spark, "incremental_crawl_upsert"))
     if cut is None:
-        early, late = responses, responses.limit(0)
+        store.load(responses)
     else:
-        early = responses.filter(F.col("fetched_at") < F.lit(cut))
-        late = responses.filter(F.col("fetched_at") >= F.lit(cut))
-    state = ingest.write_state(spark, ingest.stored_state(early), f"{out}/v1")
-    merged, log = ingest.upsert_state(state, late)
-    log.write.mode("overwrite").parquet(table_path(out, "merge_log"))
-    merged = ingest.write_state(spark, merged, f"{out}/v2")
-    details = ingest.listed_details(merged)
-    return details.select(
+        store.load(responses.filter(F.col("fetched_at") < F.lit(cut)))
+        store.upsert(responses.filter(F.col("fetched_at") >= F.lit(cut)))
+    return store.listed_details().select(
         "repo", "number", "state", "updated_at", "closed_at", "merged_at", "merged", "comments", "commits",
         "additions", "deletions", "changed_files",
     )

@@ -186,6 +186,13 @@ def train_logistic_report_merge(spark: SparkSession, features: DataFrame, max_it
         "pr_curve": ev.pr_curve(scored, "actual", "score"),
         "pr_auc": ev.pr_auc(scored, "actual", "score"),
         "class_distribution": test_rows.groupBy("label").count(),
+        "majority_baseline": test_rows.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.when(F.count_if(F.col("label") == 1) >= F.count_if(F.col("label") == 0), 1).otherwise(0).alias("majority_label"),
+            F.try_divide(
+                F.greatest(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)), F.count(F.lit(1))
+            ).alias("baseline_accuracy"),
+        ),
         "binary_metrics": ev.binary_metrics(pred, "actual", "predicted"),
     }
     return Trained(pred, reports, model, prep)

@@ -143,3 +143,22 @@ def test_crawler_csv_keeps_crlf_text_and_reads_na_tokens(spark):
 
 
 PR_NUMBER_SCHEMA = "number bigint, body string, title string"
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    root = sf_dir("odd")
+    responses = Tables(spark, root).api_responses
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    store = ingest.IncrementalStore(spark, out, buckets=16)
+    store.load(responses)
+    folder = f"{out}/pr_details.parquet"
+
+    def stamps():
+        return {d: os.path.getmtime(os.path.join(folder, d)) for d in os.listdir(folder) if d.startswith("bucket=")}
+
+    before = stamps()
+    one_pr = responses.filter((F.col("endpoint") == "pull") & (F.col("status") == 200)).limit(1)
+    log = store.upsert(one_pr).collect()
+    after = stamps()
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert len(log) <= 1 and len(changed) <= 1 and len(after) == len(before)
