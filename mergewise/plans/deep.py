@@ -1,9 +1,10 @@
 """Neural recipes: prepared crawl datasets, a network, early stopping, scoring.
 
-Early stopping watches the loss on the test rows by default, as the
-original experiments did (``validation='test'``); ``validation='train_tail'``
-holds out the last 10% of the training rows by creation time instead, which
-keeps the test rows unseen.
+By default early stopping watches the loss on the test rows
+(``validation='test'``), which is how these recipes are defined; it lets the
+test rows choose the epoch. ``validation='train_tail'`` holds out the last
+10% of the training rows by creation time instead and keeps the test rows
+unseen.
 """
 
 from __future__ import annotations
