@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergewise.functions import to_label
@@ -53,13 +53,36 @@ def ttc_data(features: DataFrame, variant: str) -> tuple[DataFrame, Preprocessor
     return p.rows, p.prep
 
 
-def train_ttc(features: DataFrame, arch: str, variant: str, validation: str = "test", **kw) -> NeuralRun:
+def train_range(train: DataFrame, col: str = "log_ttc_hours") -> tuple[float, float]:
+    """Smallest and largest log-hours target among the training rows."""
+    r = train.agg(F.min(col), F.max(col)).first()
+    return float(r[0]), float(r[1])
+
+
+def to_hours(col: str, bounds: tuple[float, float] | None) -> Column:
+    """expm1 of a log-hours output, optionally clamped to ``bounds`` first.
+
+    A network extrapolating on an outlying input can emit a log value far
+    beyond anything seen in training, and expm1 turns that into an
+    astronomically large (or infinite) number of hours; clamping to the
+    training range bounds the prediction by the longest observed time.
+    """
+    c = F.col(col)
+    if bounds is not None:
+        c = F.least(F.greatest(c, F.lit(bounds[0])), F.lit(bounds[1]))
+    return F.expm1(c)
+
+
+def train_ttc(
+    features: DataFrame, arch: str, variant: str, validation: str = "test", clamp: bool = True, **kw
+) -> NeuralRun:
     data, prep = ttc_data(features, variant)
     train, valid = _validation(data, validation)
     model = fit(train, valid, arch, prep.features, ["log_ttc_hours"], key=KEY, **kw)
+    bounds = train_range(train) if clamp else None
     test = data.filter(F.col("split") == "test")
     scored = model.transform(test, [*KEY, "ttc_hours"])
-    pred = scored.select(*KEY, F.col("ttc_hours").alias("actual"), F.expm1("prediction").alias("predicted"))
+    pred = scored.select(*KEY, F.col("ttc_hours").alias("actual"), to_hours("prediction", bounds).alias("predicted"))
     return NeuralRun(model, prep, data, pred)
 
 
@@ -75,11 +98,12 @@ def train_merge(features: DataFrame, arch: str, validation: str = "test", **kw)
     return NeuralRun(model, p.prep, data, pred)
 
 
-def train_multitask(features: DataFrame, validation: str = "test", **kw) -> NeuralRun:
+def train_multitask(features: DataFrame, validation: str = "test", clamp: bool = True, **kw) -> NeuralRun:
     p = datasets.multitask_dataset(features)
     data = p.rows.withColumn("ttc_hours", F.expm1("log_ttc_hours"))
     train, valid = _validation(data, validation)
     model = fit(train, valid, "multitask", p.prep.features, ["label_merged", "log_ttc_hours"], key=KEY, **kw)
+    bounds = train_range(train) if clamp else None
     scored = model.transform(data.filter(F.col("split") == "test"), [*KEY, "label_merged", "log_ttc_hours"])
     pred = scored.select(
         *KEY,
@@ -87,7 +111,7 @@ def train_multitask(features: DataFrame, validation: str = "test", **kw) -> Neur
         "probability",
         to_label("probability").alias("predicted_merged"),
         F.expm1("log_ttc_hours").alias("actual_hours"),
-        F.expm1("prediction").alias("predicted_hours"),
+        to_hours("prediction", bounds).alias("predicted_hours"),
     )
     return NeuralRun(model, p.prep, data, pred)
 
@@ -105,10 +129,11 @@ def score_saved(spark: SparkSession, path: str, features: DataFrame, variant: st
         rows = datasets.regression_rows(features)
     else:
         rows = datasets.regression_rows(features, hi=None)
-    split = datasets.split(rows.select(*KEY, "created_at", "ttc_hours", *prep.features))
+    split = datasets.split(rows.select(*KEY, "created_at", "ttc_hours", "log_ttc_hours", *prep.features))
+    bounds = train_range(split.filter(F.col("split") == "train"))
     test = prep.transform(split.filter(F.col("split") == "test"))
     scored = model.transform(test, list(KEY))
-    return scored.select(*KEY, F.expm1("prediction").alias("prediction"))
+    return scored.select(*KEY, to_hours("prediction", bounds).alias("prediction"))
 
 
 def score_saved_model(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:

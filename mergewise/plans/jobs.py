@@ -603,7 +603,8 @@ def neural_scoring(spark: SparkSession, root: str) -> DataFrame:
     time-to-close network: predicted hours per PR, dropout off."""
     run = deep.train_ttc(features_frame(spark, root), "mlp", "mlp")
     scored = run.model.transform(run.data, [*KEY, "split"])
-    return scored.select(*KEY, "split", F.expm1("prediction").alias("predicted_hours"))
+    bounds = deep.train_range(run.data.filter(F.col("split") == "train"))
+    return scored.select(*KEY, "split", deep.to_hours("prediction", bounds).alias("predicted_hours"))
 
 
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:

@@ -161,3 +161,18 @@ def test_recipe_trained_then_evaluated_in_a_later_run(spark):
     assert list(a["number"]) == list(b["number"]) and np.allclose(a["probability"], b["probability"])
     with pytest.raises(FileNotFoundError):
         run_experiment(spark, root, "mlp_reg", train=False, model_path=path + "-missing")
+
+
+def test_saved_time_to_close_network_scores_like_the_training_run(spark):
+    from mergewise.plans import deep, jobs
+    from tests.conftest import sf_dir
+
+    root = sf_dir("sf0.01")
+    features = jobs.features_frame(spark, root)
+    run = deep.train_ttc(features, "mlp", "mlp", max_epochs=3)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    deep.save_run(spark, run, path)
+    a = run.predictions.orderBy("repo", "number").toPandas()
+    b = deep.score_saved(spark, path, jobs.features_frame(spark, root)).orderBy("repo", "number").toPandas()
+    assert list(a["number"]) == list(b["number"]) and np.allclose(a["predicted"], b["prediction"])
+    assert np.isfinite(a["predicted"]).all()
