@@ -89,11 +89,13 @@ class Preprocessor:
         scale_rows: DataFrame | None,
         features: Sequence[str],
         scale: bool = True,
+        impute: bool = True,
     ) -> "Preprocessor":
         """Medians from ``impute_rows``; mean and deviation of the imputed
-        values over ``scale_rows`` (typically the train split)."""
+        values over ``scale_rows`` (typically the train split).
+        ``impute=False`` skips the medians for inputs that have no gaps."""
         features = list(features)
-        medians = cls.fit_medians(impute_rows, features)
+        medians = cls.fit_medians(impute_rows, features) if impute else {}
         missing = [f for f, m in medians.items() if m is None]
         if missing:
             raise ValueError(f"features without any finite value cannot be imputed: {missing}")
@@ -111,7 +113,10 @@ class Preprocessor:
     # applying --------------------------------------------------------
     def imputed_columns(self) -> dict[str, Column]:
         return {
-            c: F.coalesce(finite_or_null(c), F.lit(float(self.medians[c])).cast("double")) for c in self.features
+            c: F.coalesce(finite_or_null(c), F.lit(float(self.medians[c])).cast("double"))
+            if self.medians.get(c) is not None
+            else finite_or_null(c)
+            for c in self.features
         }
 
     def impute(self, df: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ def poly_dataset(wide: DataFrame, base: list[str]):
     expanded = filled.select(*WB_KEY, "created_ts", "ttc_hours", "log_ttc_hours", *[c.alias(n) for n, c in terms])
     split = datasets.chronological_split(expanded, "created_ts", WB_KEY, 0.8)
     train = split.filter(F.col("split") == "train")
-    scaler = Preprocessor.fit(split, train, names)
+    scaler = Preprocessor.fit(split, train, names, impute=False)
+    scaler.extra = {"base": list(base), "base_medians": filler.medians}
     return scaler.transform(split), names, filler, scaler
 
 

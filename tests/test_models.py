@@ -176,3 +176,21 @@ def test_saved_time_to_close_network_scores_like_the_training_run(spark):
     b = deep.score_saved(spark, path, jobs.features_frame(spark, root)).orderBy("repo", "number").toPandas()
     assert list(a["number"]) == list(b["number"]) and np.allclose(a["predicted"], b["prediction"])
     assert np.isfinite(a["predicted"]).all()
+
+
+@pytest.mark.parametrize("recipe", ["ridge", "poly", "logistic", "logistic_report", "forest_cls"])
+def test_classical_recipes_reload_and_score_the_same(spark, recipe):
+    from mergewise.plans.recipes import run_experiment
+    from tests.conftest import sf_dir
+
+    root = sf_dir("sf0.01")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    first = run_experiment(spark, root, recipe, model_path=path)["predictions"]
+    later = run_experiment(spark, root, recipe, train=False, model_path=path)["predictions"]
+    key = first.columns[:2]
+    a = first.orderBy(*key).toPandas()
+    b = later.orderBy(*key).toPandas()
+    assert list(a.columns) == list(b.columns)
+    assert list(a[key[1]]) == list(b[key[1]])
+    col = "probability" if "probability" in a.columns else "predicted"
+    assert np.allclose(a[col].to_numpy(float), b[col].to_numpy(float), equal_nan=True)
