@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 from mergewise.session import materialize
 
 
+def _small(offsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Broadcast the offsets table when its size is bounded by the partition
+    count alone (no groups); with groups it grows with the number of groups,
+    so the join strategy is left to the optimizer's size estimates."""
+    return F.broadcast(offsets) if not group_cols else offsets
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
@@ -63,7 +70,7 @@ def running_totals(
     inside = Window.partitionBy("__part", *group_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = ranged.join(F.broadcast(offsets), on=["__part", *group_cols], how="inner")
+    joined = ranged.join(_small(offsets, group_cols), on=["__part", *group_cols], how="inner")
     out = joined.withColumns(
         {f"{k}_cum": F.col(f"__off_{k}") + F.sum(f"__v_{k}").over(inside) for k in names}
     )
@@ -112,7 +119,7 @@ def global_rank(
         F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__off"),
         F.sum("__cnt").over(whole).alias(count_as),
     )
-    joined = ranged.join(F.broadcast(offsets), on=["__part", *group_cols], how="inner")
+    joined = ranged.join(_small(offsets, group_cols), on=["__part", *group_cols], how="inner")
     rank = F.col("__off") + (F.col("__pos") - F.col("__first")) + 1
     return joined.withColumn(rank_as, rank.cast("bigint")).drop("__part", "__pos", "__first", "__off")
 
