@@ -162,3 +162,26 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     after = stamps()
     changed = {d for d in after if after[d] != before.get(d)}
     assert len(log) <= 1 and len(changed) <= 1 and len(after) == len(before)
+
+
+def test_latest_fetch_of_a_hot_page(spark):
+    import datetime as dt
+    import random
+
+    from mergewise.sources.schemas import API_RESPONSES
+
+    rng = random.Random(3)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    # Invented responses: one page fetched 600 times, a few other pages, some failed fetches.
+    for i in range(600):
+        ok = rng.random() > 0.2
+        rows.append((i, "reviews", "o/r", 7, 1, 200 if ok else 502, base + dt.timedelta(seconds=rng.randint(0, 50)),
+                     f'[{{"id": {i}}}]' if ok else "<html>bad gateway</html>"))
+    for j in range(5):
+        rows.append((1000 + j, "reviews", "o/r", 8, j + 1, 200, base, f'[{{"id": {1000 + j}}}]'))
+    df = spark.createDataFrame(rows, API_RESPONSES).repartition(6)
+    got = {(r.pr_number, r.page): r.response_id for r in R.counted(df, "reviews", ["repo", "pr_number", "page"]).collect()}
+    good = [r for r in rows if r[5] == 200 and r[3] == 7]
+    want_hot = max(good, key=lambda r: (r[6], r[0]))[0]
+    assert got[(7, 1)] == want_hot and len(got) == 6
