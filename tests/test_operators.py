@@ -250,3 +250,18 @@ def test_roc_curve_drops_only_collinear_points(spark):
         if (pts[i][0] - pts[i - 1][0], pts[i][1] - pts[i - 1][1]) != (pts[i + 1][0] - pts[i][0], pts[i + 1][1] - pts[i][1])
     ] + [pts[-1]]
     assert got == [(fp / N, tp / P) for fp, tp in keep]
+
+
+def test_grouped_order_without_broadcast_gives_the_same_result(spark, monkeypatch):
+    import mergewise.operators.ordered as ordered
+
+    rows = [("g1" if i % 3 else "g2", i, float(i % 7)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, i long, v double")
+    with_broadcast = sorted(tuple(r) for r in exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect())
+    monkeypatch.setattr(ordered, "BROADCAST_OFFSET_ROWS", 0)
+    without = sorted(tuple(r) for r in exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect())
+    ranked = global_rank(df, [F.col("i")], group_cols=["g"]).collect()
+    assert with_broadcast == without
+    for g in ("g1", "g2"):
+        mine = sorted(r.i for r in ranked if r.g == g)
+        assert [r["rank"] for r in sorted((r for r in ranked if r.g == g), key=lambda r: r.i)] == list(range(1, len(mine) + 1))
