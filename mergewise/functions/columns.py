@@ -6,8 +6,6 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +13,9 @@ from pyspark.sql import functions as F
 HAS_ZONE = r"(?i)(z|[+-]\d{2}:?\d{2})\s*$"
 
 MICROS_PER_HOUR = 3.6e9
-_EPOCH = datetime.datetime(1970, 1, 1)
+# The Unix epoch as zone-less text; cast to timestamp_ntz it is the same
+# value in every session time zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _c(col) -> Column:
@@ -34,7 +34,8 @@ def to_utc(col) -> Column:
     c = _c(col)
     zoned = F.when(c.rlike(HAS_ZONE), c).otherwise(F.concat(c, F.lit("Z")))
     micros = F.unix_micros(zoned.try_cast("timestamp"))
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH))
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
 def hours_between(start, end) -> Column:

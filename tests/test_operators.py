@@ -265,3 +265,16 @@ def test_grouped_order_without_broadcast_gives_the_same_result(spark, monkeypatc
     for g in ("g1", "g2"):
         mine = sorted(r.i for r in ranked if r.g == g)
         assert [r["rank"] for r in sorted((r for r in ranked if r.g == g), key=lambda r: r.i)] == list(range(1, len(mine) + 1))
+
+
+def test_utc_times_are_zone_less_and_hours_ignore_daylight_saving(spark):
+    df = spark.createDataFrame([("2016-03-06T21:10:46Z", "2016-07-31T19:23:19Z")], "a string, b string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = df.select(to_utc("a").alias("a"), hours_between(to_utc("a"), to_utc("b")).alias("h"))
+        assert out.schema["a"].dataType.simpleString() == "timestamp_ntz"
+        got = out.first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got.a == dt.datetime(2016, 3, 6, 21, 10, 46)
+    assert math.isclose(got.h, (dt.datetime(2016, 7, 31, 19, 23, 19) - dt.datetime(2016, 3, 6, 21, 10, 46)).total_seconds() / 3600)
