@@ -11,10 +11,11 @@ between matches, so Spark's own regular expressions suffice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mergewise.sources.storage import exists
+
 RULES_VERSION = "2"
 #: Kind, pattern, the group that holds the secret, its least length. Findings are ordered by this list.
 RULES = (
@@ -95,15 +96,6 @@ def scan_blobs(blobs: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def update_ledger(versions: DataFrame, ledger: str) -> DataFrame:
     """Scan the contents (``text``) that the ledger at path ``ledger`` lacks, then return it.
 
@@ -112,8 +104,8 @@ def update_ledger(versions: DataFrame, ledger: str) -> DataFrame:
     """
     spark = versions.sparkSession
     contents = versions.select(blob_id().alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
-    known = _ledger(spark, ledger)
-    if known is not None:
+    if exists(spark, ledger):
+        known = spark.read.parquet(ledger)
         contents = contents.join(known.where(F.col("rules") == RULES_VERSION).select("blob").distinct(), "blob", "left_anti")
     unseen = contents.groupBy("blob").agg(F.first("text").alias("text"))
     scan_blobs(unseen).write.mode("append").parquet(ledger)
