@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,18 @@ from pyspark.sql import DataFrame
 from mergewise.session import ship_package
 
 
+#: Rows handled at once, which bounds the copies of long texts in memory.
+SLICE = 1000
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], fn: Callable) -> Iterable[pa.RecordBatch]:
+    return fn(b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE))
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` with this package available on every executor."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+    return df.mapInArrow(partial(_in_slices, fn=fn), schema)
 
 
 def texts(column: pa.Array) -> list[str]:

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergewise.llm.arrow import map_batches
-from mergewise.llm.tokens import END_ID, token_ids
+from mergewise.llm.tokens import END_ID, encoded
 from mergewise.session import run_folder
 
 SEQUENCE = 2048
+BATCH_IDS = 1_000_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task int, nth long"
 SLOTS = "length long, first_rank long, end_rank long, first_sequence long, offset long"
 
@@ -73,34 +74,40 @@ def slots(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, i
     return rows
 
 
-def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    task, seen = TaskContext.get().partitionId(), Counter()
-    for batch in batches:
-        rows = []
-        for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-            total = len(ids) // 4
-            for start in range(0, total, size):
-                part = ids[4 * start : 4 * (start + size)]
-                length = len(part) // 4
-                rows.append((doc, start, length, total, part, task, seen[length]))
-                seen[length] += 1
-        names = [x.split()[0] for x in PIECES.split(", ")]
-        types = [pa.int64()] * 4 + [pa.binary(), pa.int32(), pa.int64()]
-        columns = list(zip(*rows)) or [[]] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+def _cut(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int) -> Iterator[pa.RecordBatch]:
+    task, seen, rows, held = TaskContext.get().partitionId(), Counter(), [], 0
+    names, types = [x.split()[0] for x in PIECES.split(", ")], [pa.int64()] * 4 + [pa.binary(), pa.int32(), pa.int64()]
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    for doc, ids in encoded(batches, definition.value, end_id):
+        total = len(ids) // 4
+        for start in range(0, total, size):
+            part = ids[4 * start : 4 * (start + size)]
+            length = len(part) // 4
+            rows.append((doc, start, length, total, part, task, seen[length]))
+            seen[length] += 1
+            held += length
+        if held > BATCH_IDS:
+            yield batch()
+            rows, held = [], 0
+    if rows:
+        yield batch()
 
 
 def cut_documents(docs: DataFrame, definition: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Tokenize ``docs`` and store them as pieces of at most ``size`` ids.
 
     ``task`` and ``nth`` say which piece of its length a row is within the task
-    that wrote it; they are stored, so a lost executor can't change them.
+    that wrote it; they are stored, so a lost executor can't change them. A
+    null text counts as empty and is left with its end id.
     """
     spark = docs.sparkSession
     path = run_folder(spark, "pieces")
-    pieces = map_batches(token_ids(docs, definition, end_id), partial(_cut, size=size), PIECES)
-    pieces.write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    cut = partial(_cut, definition=spark.sparkContext.broadcast(definition), end_id=end_id, size=size)
+    map_batches(docs.select("doc_id", "text"), cut, PIECES).write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(PIECES).parquet(path)
 
 
 def place(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:

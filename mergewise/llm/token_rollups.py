@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergewise.llm.arrow import map_batches, texts
-from mergewise.llm.tokens import word_encoder
+from mergewise.llm.tokens import encoder_of
 from mergewise.sources.storage import exists
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -26,7 +26,7 @@ TOTALS = "source string, lang string, tokenizer string, documents long, tokens l
 
 
 def _count(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
-    encoder = word_encoder(definition.value)
+    encoder = encoder_of(definition.value)
     for batch in batches:
         tokens = pa.array([len(encoder.encode(t)) // 4 for t in texts(batch["text"])], pa.int64())
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "source", "lang")), tokens], ["doc_id", "source", "lang", "tokens"])

@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mergewise.llm.arrow import map_batches, texts
-from mergewise.llm.tokens import END_ID, word_encoder
+from mergewise.llm.arrow import map_batches
+from mergewise.llm.tokens import END_ID, encoded
 from mergewise.session import run_folder
 
 BITS = 20
@@ -117,8 +117,7 @@ def decode_block(
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of consecutive documents, put together to blocks; a document is never cut."""
-    encoder, part, before = word_encoder(definition.value), TaskContext.get().partitionId(), 0
-    end = np.array([end_id], "<u4").tobytes()
+    part, before = TaskContext.get().partitionId(), 0
     docs, parts, size = [], [], 0
 
     def block() -> pa.RecordBatch:
@@ -128,14 +127,13 @@ def _tokenize(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Ite
         types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in _PLAIN.split(", ")])
 
-    for batch in batches:
-        for doc, text in zip(batch["doc_id"].to_pylist(), texts(batch["text"])):
-            docs.append(doc)
-            parts.append(encoder.encode(text) + end)
-            size += len(parts[-1]) // 4
-            if size >= BLOCK_IDS:
-                yield block()
-                docs, parts, size, before = [], [], 0, before + size
+    for doc, ids in encoded(batches, definition.value, end_id):
+        docs.append(doc)
+        parts.append(ids)
+        size += len(ids) // 4
+        if size >= BLOCK_IDS:
+            yield block()
+            docs, parts, size, before = [], [], 0, before + size
     if docs:
         yield block()
 

@@ -1,35 +1,32 @@
-"""Token ids of whole texts, encoded word by word with a memory of known words.
+"""Token ids of whole texts from tokenizer definition files.
 
-Both supported tokenizer kinds cut a text before they merge: at a single space
-between two non-space characters no token can reach across. So a text's ids
-are those of its space-separated words put together, and a word that was seen
-before costs one lookup. Texts where a space touches other white space are cut
-only where both neighbours are visible characters.
+Two kinds of definition are supported. Byte-level ones are run by tiktoken,
+which gives the same ids several times faster. Those that drop white space
+never join characters across a space, so a text's ids are those of its words
+put together, and a word that was seen before costs one lookup.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from mergewise.llm.arrow import map_batches, texts
+from mergewise.llm.arrow import texts
 
 END_ID = 1
-_SPACES = re.compile(r"\s\s")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
 _MARKS = ".,;:!?|*$%&#)"
-
-#: Byte-level tokenizers write each byte as a visible character: itself, or the next one from U+0100 on.
+#: How byte-level definitions cut a text before merging.
+_BYTE_LEVEL_CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: They write each byte as a visible character: itself, or the next one from U+0100 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BYTES = {b: b if b in _VISIBLE else 256 + sum(x not in _VISIBLE for x in range(b)) for b in range(256)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,75 +35,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class _Known(dict):
-    """Ids of words, encoded when first asked for; ``lead`` stands before each word."""
+class ByteEncoder:
+    """Encode texts with a byte-level definition to little-endian unsigned 32-bit ids."""
+
+    def __init__(self, definition: dict):
+        import tiktoken
+
+        byte_of = {chr(c): b for b, c in _BYTES.items()}
+        special = {t["content"] for t in definition["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, t)): n for t, n in definition["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_CUT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+
 
-    def __init__(self, tokenizer, lead: str, remember: int, marks: _Known | None = None):
+class WordEncoder(dict):
+    """Encode texts with a definition that drops white space and case, remembering the ids of words.
+
+    Strings of special tokens count as ordinary text. ``remember`` bounds the
+    number of words kept.
+    """
+
+    def __init__(self, definition: str, remember: int = 700_000):
         super().__init__()
-        self.tokenizer, self.lead, self.remember, self.marks = tokenizer, lead, remember, self if marks is None else marks
-        plain = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self.lower = plain("A") == "a"
-        # What the tokenizer's own first steps make of the lead before a plain word.
-        self.inner_lead = tokenizer.pre_tokenizer.pre_tokenize_str(plain(lead + "a"))[-1][0][:-1]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.remember = remember
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
-        if len(stem) < len(word) and stem[-1:].isalpha():
+        if len(stem) < len(word) and stem[-1:].islower():
             # A letter and a mark are never in one token.
-            ids = self[stem] + self.marks[word[len(stem) :]]
-        elif word.isalpha() and (word.isascii() or word.islower() and is_normalized("NFC", word)):
+            return self[stem] + self[word[len(stem) :]]
+        if word.isalpha() and word.islower() and (word.isascii() or is_normalized("NFC", word)):
             # One piece for the merges: the tokenizer's earlier steps can be left out.
-            piece = self.inner_lead + (word.lower() if self.lower else word).encode().decode("latin-1").translate(_BYTES)
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
+            piece = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+            found = [t.id for t in self.tokenizer.model.tokenize(piece)]
         else:
-            ids = array("I", self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids).tobytes()
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(word) <= 64:
             if len(self) >= self.remember:
                 self.clear()
             self[word] = ids
         return ids
 
-
-class WordEncoder:
-    """Encode texts to little-endian unsigned 32-bit ids.
-
-    ``definition`` is the JSON text of a byte-level tokenizer or of one that
-    drops white space. Strings of special tokens count as ordinary text.
-    ``remember`` bounds the number of words kept.
-    """
-
-    def __init__(self, definition: str, remember: int = 800_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.first = _Known(self.tokenizer, "", remember // 8)
-        self.later = _Known(self.tokenizer, " ", remember, self.first)
-
     def encode(self, text: str) -> bytes:
-        words = _CUT.split(text) if _SPACES.search(text) else text.split(" ")
-        return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
+        # Python lower-cases a sigma by its place in the word, the tokenizer doesn't.
+        plain = text if "\u03a3" in text else text.lower()
+        return b"".join(map(self.__getitem__, plain.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """The encoder of this process, which keeps its known words from task to task."""
-    return WordEncoder(definition)
-
+def encoder_of(definition: str) -> ByteEncoder | WordEncoder:
+    """The encoder of this process, which keeps what it learned from task to task."""
+    parsed = json.loads(definition)
+    return WordEncoder(definition) if parsed["model"]["end_of_word_suffix"] else ByteEncoder(parsed)
 
-def _encode(batches: Iterator[pa.RecordBatch], definition, end_id: int | None) -> Iterator[pa.RecordBatch]:
-    encoder = word_encoder(definition.value)
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        ids = [encoder.encode(t) + end for t in texts(batch["text"])]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
+def encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int | None = END_ID) -> Iterator[tuple[int, bytes]]:
+    """(``doc_id``, ids) of each row of ``doc_id`` and ``text``.
 
-def token_ids(docs: DataFrame, definition: str, end_id: int | None = END_ID) -> DataFrame:
-    """(``doc_id``, ``ids``): little-endian unsigned 32-bit ids of each text, then ``end_id`` unless it is None.
-
-    A null text counts as empty.
+    Ids are little-endian unsigned 32-bit, followed by ``end_id`` unless it is
+    None. A null text counts as empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    return map_batches(docs.select("doc_id", "text"), partial(_encode, definition=shared, end_id=end_id), "doc_id long, ids binary")
+    encoder = encoder_of(definition)
+    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        for doc, text in zip(batch["doc_id"].to_pylist(), texts(batch["text"])):
+            yield doc, encoder.encode(text) + end
