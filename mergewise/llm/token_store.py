@@ -53,7 +53,11 @@ class Frequencies:
         self.ids = ids
         self.share = share.astype(np.uint64)
         self.start = np.r_[0, np.cumsum(share)[:-1]].astype(np.uint64)
-        self.slot = np.repeat(np.arange(len(ids)), share)
+        # The narrowest types keep both look-up tables in the processor's cache.
+        kind = np.uint16 if len(ids) <= 1 << 16 else np.uint32
+        self.slot = np.repeat(np.arange(len(ids), dtype=kind), share)
+        self.symbol = np.zeros(ids[-1] + 1 if len(ids) else 0, kind)
+        self.symbol[ids] = np.arange(len(ids))
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -65,7 +69,7 @@ class Frequencies:
 
 def encode_block(ids: np.ndarray, table: Frequencies) -> tuple[int, bytes, list[int], bytes]:
     """(lanes, states at the checkpoints, place of each in the words, words)."""
-    symbols = np.searchsorted(table.ids, ids)
+    symbols = table.symbol[ids]
     lanes = min(LANES, max(1, len(ids) // 64))
     steps = -(-len(ids) // lanes)
     state = np.full(lanes, 1 << 32, np.uint64)
@@ -99,7 +103,7 @@ def decode_block(
         return table.ids[:0]
     state = np.frombuffer(states, "<u8", lanes, first * lanes * 8).copy()
     stream, at = np.frombuffer(words, "<u4").astype(np.uint64), places[first]
-    out = np.empty(min(n_ids, end * lanes) - begin * lanes, np.int64)
+    out = np.empty(min(n_ids, end * lanes) - begin * lanes, table.slot.dtype)
     bits, mask, least = np.uint64(BITS), np.uint64((1 << BITS) - 1), np.uint64(1 << 32)
     for step in range(begin, end):
         place = (step - begin) * lanes

@@ -68,16 +68,15 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
-        if len(stem) < len(word) and stem[-1:].islower():
+        if len(stem) < len(word) and stem[-1:].isalpha() and stem[-1:].islower():
             # A letter and a mark are never in one token.
-            return self[stem] + self[word[len(stem) :]]
-        if word.isalpha() and word.islower() and (word.isascii() or is_normalized("NFC", word)):
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha() and word.islower() and (word.isascii() or is_normalized("NFC", word)):
             # One piece for the merges: the tokenizer's earlier steps can be left out.
             piece = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
-            found = [t.id for t in self.tokenizer.model.tokenize(piece)]
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
         else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = array("I", found).tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             if len(self) >= self.remember:
                 self.clear()
