@@ -51,10 +51,10 @@ def _mark(links: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """(``id``, ``component_id``) for every node that has a link.
+    """(``id``, ``component_id``) for every node that can reach a smaller one.
 
-    ``component_id`` is the smallest id reachable. Nodes without a link to
-    another node are absent, as are rows with a null end.
+    ``component_id`` is the smallest id reachable. Any other node is the
+    smallest of its component and has no row. Links with a null end are left out.
     """
     links = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))

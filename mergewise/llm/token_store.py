@@ -28,9 +28,9 @@ from mergewise.llm.tokens import END_ID, encoded
 from mergewise.session import run_folder
 
 BITS = 20
-LANES = 1024
-BLOCK_IDS = 1 << 19
-CHECKPOINT_STEPS = 256
+LANES = 4096
+BLOCK_IDS = 1 << 20
+CHECKPOINT_STEPS = 64
 _PLAIN = "part int, before long, doc_ids array<long>, lengths array<long>, ids binary"
 _CODED = (
     "part int, before long, doc_ids array<long>, lengths array<long>, n_ids long, lanes int, "
@@ -49,7 +49,8 @@ class Frequencies:
         if len(ids) > total:
             raise ValueError(f"more than {total} different ids")
         share = np.maximum(1, np.floor(counts / counts.sum() * (total - len(ids)))).astype(np.int64)
-        share[np.argmax(share)] += total - share.sum()
+        if len(ids):
+            share[np.argmax(share)] += total - share.sum()
         self.ids = ids
         self.share = share.astype(np.uint64)
         self.start = np.r_[0, np.cumsum(share)[:-1]].astype(np.uint64)
@@ -207,7 +208,7 @@ def write_store(docs: DataFrame, path: str, definition: str, end_id: int = END_I
     shared = spark.sparkContext.broadcast(definition)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     plain = run_folder(spark, "token-ids")
-    map_batches(ordered, partial(_tokenize, definition=shared, end_id=end_id), _PLAIN).write.option("compression", "zstd").parquet(plain)
+    map_batches(ordered, partial(_tokenize, definition=shared, end_id=end_id), _PLAIN).write.parquet(plain)
     blocks = spark.read.schema(_PLAIN).parquet(plain)
     counts = map_batches(blocks.select("ids"), _count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.coalesce(1).write.parquet(f"{path}/frequencies")

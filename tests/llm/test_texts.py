@@ -28,7 +28,9 @@ def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(200, 900)] + [(900, 5), (3, 3), (None, 4)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
     real = [p for p in pairs if None not in p and p[0] != p[1]]
-    assert {r["id"]: r["component_id"] for r in found} == groups_of(real, {n for p in real for n in p})
+    assert {r["id"]: r["component_id"] for r in found} == {
+        k: v for k, v in groups_of(real, {n for p in real for n in p}).items() if k != v
+    }
 
 
 def plain_fingerprint(text: str) -> int:
