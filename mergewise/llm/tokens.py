@@ -57,7 +57,7 @@ class WordEncoder(dict):
     number of words kept.
     """
 
-    def __init__(self, definition: str, remember: int = 1_500_000):
+    def __init__(self, definition: str, remember: int = 1_000_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
