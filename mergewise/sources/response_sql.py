@@ -14,7 +14,6 @@ _CHECKED = f"""r AS (
          WHEN NOT json_valid(body) THEN 'bad_json'
          WHEN endpoint IN {_ARRAYS} AND json_type(body) <> 'ARRAY' THEN 'wrong_shape'
          WHEN endpoint = 'pull' AND json_type(body) <> 'OBJECT' THEN 'wrong_shape'
-         WHEN endpoint NOT IN {_ARRAYS} AND endpoint <> 'pull' THEN 'wrong_shape'
     END AS reason
   FROM api_responses
 )"""

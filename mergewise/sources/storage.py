@@ -7,6 +7,7 @@ work) and to remove a folder the same run has just written.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +31,12 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short id of the files a DataFrame reads and of its schema."""
+    """A short id of the files a DataFrame reads (name, size and time of change) and of its schema."""
     h = hashlib.sha1()
     for f in sorted(df.inputFiles()):
-        h.update(f.encode())
+        fs, p = _fs(df.sparkSession, unquote(f))
+        status = fs.getFileStatus(p)
+        h.update(f"{f} {status.getLen()} {status.getModificationTime()}".encode())
     h.update(df.schema.json().encode())
     return h.hexdigest()[:16]
 

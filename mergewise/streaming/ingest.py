@@ -1,15 +1,14 @@
 """Structured Streaming versions of the review ingest and review latency.
 
-Both jobs keep their state in Spark's state store and write every
-micro-batch's updates under ``<out>/updates/batch_id=<n>`` with overwrite, so
-a micro-batch replayed after a restart rewrites the same folder instead of
-adding rows; with the checkpoint that tracks consumed input files, a restart
-neither loses nor repeats input. Readers assemble the current table from the
-newest version of every key, so input may arrive in any order.
+Both jobs check and trim the rows of each micro-batch and store them under
+``<out>/updates/batch_id=<n>`` with overwrite, so a micro-batch replayed after a
+restart rewrites the same folder instead of adding rows; with the checkpoint
+that tracks consumed input files, a restart neither loses nor repeats input.
+No state is kept between batches. Readers choose the latest version of every
+page and review, as the batch jobs do, so input may arrive in any order.
 
 * :func:`start_review_ingest` - API responses as they arrive -> flat review
-  rows, equal at the end to the batch flattening of the whole table. Failed
-  and unparsable responses go to a quarantine file sink.
+  rows. Failed and unparsable responses go to a quarantine file sink.
 * :func:`start_review_latency` - review rows as they arrive (PR list static)
   -> per PR: distinct reviews and hours to the latest submitted review.
 """
@@ -19,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from mergewise.functions import hours_between, to_utc
-from mergewise.plans.crawl import latest_prs
+from mergewise.plans import crawl
 from mergewise.sources import responses as R
 from mergewise.sources.schemas import API_RESPONSES, PR_REVIEWS
 from mergewise.sources.storage import exists, read_stream_parquet
 
-PAGE_KEY = ["endpoint", "repo", "pr_number", "page"]
+REVIEW_COLUMNS = ["repo", "pr_number", "id", "submitted_at"]
 
 
 def _batch_writer(out: str):
@@ -36,110 +35,50 @@ def _batch_writer(out: str):
     return write
 
 
+def _stored(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """Rows of all micro-batches so far; none before the first one."""
+    if not exists(spark, f"{out}/updates"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/updates").select(schema.names)
+
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
 def start_review_ingest(
     spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the two queries (latest pages, quarantine) on the Parquet table at ``source``."""
-    stream = read_stream_parquet(spark, source, API_RESPONSES)
-    checked = R.parsed(stream)
+    """Start the two queries (usable pages, quarantine) on the Parquet table at ``source``."""
+    checked = R.parsed(read_stream_parquet(spark, source, API_RESPONSES))
     pages = checked.filter(F.col("reason").isNull() & F.col("endpoint").isin("pulls", "reviews"))
-    latest = pages.groupBy(*PAGE_KEY).agg(
-        F.max(F.struct("fetched_at", "response_id", "body")).alias("v")
-    ).select(*PAGE_KEY, "v.fetched_at", "v.response_id", "v.body")
-
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-
-    q1 = trigger(
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{out}/pages"))
-        .option("checkpointLocation", f"{checkpoint}/pages")
-    ).start()
+    stored = pages.select(API_RESPONSES.names).writeStream.foreachBatch(_batch_writer(f"{out}/pages"))
     bad = checked.filter(F.col("reason").isin("http_status", "bad_json")).drop("doc")
-    q2 = trigger(
-        bad.writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-    ).start()
-    return [q1, q2]
-
-
-def _newest_versions(updates: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the row of the newest version (fetched_at, response_id); among
-    copies of that version written by several micro-batches, the last batch."""
-    best = updates.groupBy(*key).agg(F.max(F.struct("fetched_at", "response_id", "batch_id")).alias("__b"))
-    return updates.join(
-        best.select(*key, F.col("__b.response_id").alias("response_id"), F.col("__b.batch_id").alias("batch_id")),
-        [*key, "response_id", "batch_id"],
-        "left_semi",
-    )
+    aside = bad.writeStream.format("parquet").option("path", f"{out}/quarantine")
+    return [
+        _trigger(stored.option("checkpointLocation", f"{checkpoint}/pages"), available_now).start(),
+        _trigger(aside.option("checkpointLocation", f"{checkpoint}/quarantine"), available_now).start(),
+    ]
 
 
 def streamed_reviews(spark: SparkSession, out: str) -> DataFrame:
     """The flat review table as of the last processed micro-batch."""
-    updates = spark.read.parquet(f"{out}/pages/updates")
-    pages = _newest_versions(updates.withColumn("key_pr", F.coalesce("pr_number", F.lit(-1))), [
-        "endpoint", "repo", "key_pr", "page"
-    ])
-    pages = R.parsed(pages.withColumn("status", F.lit(200)))
-    listed = (
-        R.explode_pages(pages.filter(F.col("endpoint") == "pulls"))
-        .select("repo", R.field(F.col("item"), "$.number", "bigint").alias("pr_number"))
-        .filter(F.col("pr_number").isNotNull())
-        .distinct()
-    )
-    reviews = pages.filter(F.col("endpoint") == "reviews").join(listed, ["repo", "pr_number"], "left_semi")
-    item = F.col("item")
-    return R.explode_pages(reviews).select(
-        R.field(item, "$.id", "bigint").alias("id"),
-        R.field(item, "$.user.login", "string").alias("user_login"),
-        R.field(item, "$.body", "string").alias("body"),
-        R.field(item, "$.submitted_at", "string").alias("submitted_at"),
-        "pr_number",
-        "repo",
-    )
+    return R.pr_reviews_from_responses(_stored(spark, f"{out}/pages", API_RESPONSES))
 
 
 def start_review_latency(
     spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Per-PR distinct reviews and latest submitted time, kept in the state store."""
-    stream = read_stream_parquet(spark, source, PR_REVIEWS)
-    per_pr = (
-        stream.dropDuplicates(["repo", "pr_number", "id"])
-        .groupBy("repo", "pr_number")
-        .agg(F.count(F.lit(1)).alias("review_count"), F.max(to_utc("submitted_at")).alias("last_review_at"))
-    )
-    writer = (
-        per_pr.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Store the ids and times of reviews as they arrive."""
+    stream = read_stream_parquet(spark, source, PR_REVIEWS).select(REVIEW_COLUMNS)
+    writer = stream.writeStream.foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
 
 
 def streamed_latency(spark: SparkSession, out: str, pr_list: DataFrame) -> DataFrame:
     """Hours from creation to the latest review for every PR of ``pr_list``."""
-    prs = latest_prs(pr_list, ["created_at"]).select("repo", "number", "created_at")
-    if exists(spark, f"{out}/updates"):
-        updates = spark.read.parquet(f"{out}/updates")
-        newest = updates.groupBy("repo", "pr_number").agg(
-            F.max(F.struct("batch_id", "review_count", "last_review_at")).alias("s")
-        ).select(
-            "repo",
-            F.col("pr_number").alias("number"),
-            F.col("s.review_count").alias("review_count"),
-            F.col("s.last_review_at").alias("last_review_at"),
-        )
-    else:
-        newest = spark.createDataFrame([], "repo string, number bigint, review_count bigint, last_review_at timestamp_ntz")
-    return prs.join(newest, ["repo", "number"], "left").select(
-        "repo",
-        "number",
-        F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
-        hours_between("created_at", "last_review_at").alias("last_review_hours"),
-    )
+    schema = StructType([PR_REVIEWS[c] for c in REVIEW_COLUMNS])
+    return crawl.last_review_hours(pr_list, _stored(spark, out, schema))
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
