@@ -2,7 +2,7 @@
 
 The package turns stored repository-API responses into flat tables, builds
 one feature row per pull request, prepares chronological train/test sets,
-trains linear, forest and neural models, and reports metrics as DataFrames.
+trains linear and forest models, and reports metrics as DataFrames.
 
 Layout:
 
@@ -11,7 +11,7 @@ Layout:
 * ``operators``  DataFrame -> DataFrame building blocks (dedup, global order,
   quantiles, imputation, scaling, histograms).
 * ``plans``      the jobs: crawl ingest, feature tables, datasets, reports.
-* ``models``     linear, logistic, forest and neural estimators.
+* ``models``     linear, logistic and forest estimators.
 * ``metrics``    regression and classification evaluation.
 * ``streaming``  Structured Streaming versions of the ingest and review latency.
 """

@@ -22,21 +22,10 @@ from pyspark.sql import functions as F
 from mergewise.session import materialize
 
 
-BROADCAST_OFFSET_ROWS = 500_000
-
-
 def _small(offsets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Broadcast the offsets table when its size is known to be small.
-
-    Without groups it has one row per range partition. With groups it grows
-    with the number of groups, so its rows are counted first (the table is
-    cached for the join): up to ``BROADCAST_OFFSET_ROWS`` rows it is
-    broadcast, beyond that the join is left to a shuffle join.
-    """
-    if not group_cols:
-        return F.broadcast(offsets)
-    held = offsets.persist()
-    return F.broadcast(held) if held.count() <= BROADCAST_OFFSET_ROWS else held
+    """Broadcast the offsets of an ungrouped order: they have one row per range
+    partition. With groups they grow with the number of groups, and Spark chooses the join."""
+    return offsets if group_cols else F.broadcast(offsets)
 
 
 def running_totals(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mergewise.functions import hours_between, text_length, to_utc
 from mergewise.operators.dedup import latest_by
+from mergewise.operators.ordered import running_totals
 from mergewise.operators.quantiles import exact_quantiles
 
 PR_KEY = ["repo", "number"]
@@ -175,15 +176,20 @@ def latest_pr_details(pr_details: DataFrame) -> DataFrame:
 
 
 def crawled_features(
-    pr_list: DataFrame, pr_details: DataFrame, pr_reviews: DataFrame, contributors: DataFrame
+    pr_list: DataFrame, pr_details: DataFrame, pr_reviews: DataFrame, contributors: DataFrame, text: bool = True
 ) -> DataFrame:
     """One feature row per closed PR that has details and a known author.
 
+    Texts are measured where they are read; only their lengths move on. Without
+    ``text`` they are not read, and both lengths are null.
+
     Order of work: closed filter and dedup, author merge rate over all closed
     PRs, inner join to the latest details, contributions lookup, and hours
     to the latest review. Times come from ``pr_list``.
     """
-    prs = closed_prs(pr_list, ["title", "user_login", "body", *TIME_COLUMNS])
+    lengths = {"title_length": text_length("title"), "body_length": text_length("body", null_as_zero=True)}
+    measured = pr_list.withColumns({k: v if text else F.lit(None).cast("int") for k, v in lengths.items()})
+    prs = closed_prs(measured, ["user_login", *lengths, *TIME_COLUMNS])
     rate = merge_rate_of(prs).select("repo", "user_login", "merge_proportion")
     details = latest_pr_details(pr_details).select("repo", "number", "additions", "deletions", "changed_files")
     counts = contributor_counts(contributors).withColumnRenamed("login", "user_login")
@@ -199,8 +205,8 @@ def crawled_features(
     return rows.select(
         "repo",
         "number",
-        text_length("title").alias("title_length"),
-        text_length("body", null_as_zero=True).alias("body_length"),
+        "title_length",
+        "body_length",
         "created_at",
         "updated_at",
         "merged_at",
@@ -216,6 +222,57 @@ def crawled_features(
     )
 
 
+def history_at_opening(pr_list: DataFrame) -> DataFrame:
+    """What was known of the author and the repository when each PR opened.
+
+    PRs become events: one when they open, and one when they are both open and
+    closed. Running totals over a repository's (and an author's) events in time
+    order, read just before a PR's own opening, are its history; no PR is
+    compared with all others.
+    """
+    prs = latest_prs(pr_list, ["user_login", "created_at", "closed_at", "merged_at"])
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    hours = hours_between("created_at", "closed_at")
+    counts = F.col("closed_at").isNotNull() & (hours >= 0)
+    facts = {
+        "opened": (zero, one, zero),
+        "closed": (zero, zero, one),
+        "merged": (zero, zero, F.col("merged_at").isNotNull().cast("long")),
+        "timed": (zero, zero, counts.cast("long")),
+        "hours": (F.lit(0.0), F.lit(0.0), F.when(counts, hours).otherwise(0.0)),
+    }
+    times = (F.col("created_at"), F.col("created_at"), F.greatest("created_at", "closed_at"))
+    kinds = F.array(*[
+        F.struct(F.lit(k).alias("kind"), times[k].alias("at"), *[v[k].alias(name) for name, v in facts.items()]) for k in range(3)
+    ])
+    # Kind 0 asks for the totals so far; it comes before the events of the same moment.
+    events = prs.select("repo", "number", "user_login", F.col("closed_at").isNull().alias("still_open"), F.explode(kinds).alias("e"))
+    events = events.select("repo", "number", "user_login", "still_open", "e.*").filter("kind < 2 or not still_open")
+    order = [F.col("at"), F.col("kind"), F.col("number")]
+
+    def so_far(rows: DataFrame, group: list[str], names: list[str]) -> DataFrame:
+        totals = running_totals(rows, order, {n: F.col(n) for n in names}, group)
+        return totals.filter("kind = 0")
+
+    repo = so_far(events, ["repo"], ["opened", "closed"]).select(
+        *PR_KEY, (F.col("opened_cum") - F.col("closed_cum")).alias("repo_open_prs")
+    )
+    author = so_far(events.filter(F.col("user_login").isNotNull()), ["repo", "user_login"], list(facts)).select(
+        *PR_KEY,
+        F.col("opened_cum").alias("author_prs"),
+        F.col("closed_cum").alias("author_closed"),
+        F.try_divide("merged_cum", "closed_cum").alias("author_merge_rate"),
+        F.try_divide("hours_cum", "timed_cum").alias("author_mean_ttc_hours"),
+    )
+    return repo.join(author, PR_KEY, "left").select(
+        *PR_KEY,
+        "repo_open_prs",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("author_prs", "author_closed")],
+        "author_merge_rate",
+        "author_mean_ttc_hours",
+    )
+
+
 def per_repo_summary(pr_list: DataFrame) -> DataFrame:
     """Per repository: PRs, closed and merged counts, merge rate, median hours
     to close (interpolated, over closed PRs with a non-negative duration) and
@@ -247,21 +304,23 @@ def per_repo_summary(pr_list: DataFrame) -> DataFrame:
 def pr_file_stats(pr_files: DataFrame) -> DataFrame:
     """Per PR: changed files and their size from the file lists.
 
-    A file list fetched twice counts once (rows are deduplicated on PR, file
-    name and blob id). ``binary_files`` have no patch text, ``test_files``
+    A path counts once, with its largest change, however often the list was
+    fetched. ``binary_files`` have no patch text, ``test_files``
     have 'test' in their path, ``directories`` counts distinct top-level
     folders. Aggregates are partial per task, so a PR with thousands of
     files is combined before its shuffle.
     """
-    files = pr_files.select("repo", "pr_number", "filename", "sha", "additions", "deletions", "changes", "patch")
-    files = files.dropDuplicates(["repo", "pr_number", "filename", "sha"])
+    files = pr_files.select(
+        "repo", "pr_number", "filename", "additions", "deletions", "changes", F.col("patch").isNull().alias("binary")
+    )
+    files = latest_by(files, ["repo", "pr_number", "filename"], [F.col("changes")])
     top = F.when(F.instr("filename", "/") > 0, F.substring_index("filename", "/", 1)).otherwise(F.lit(""))
     return files.groupBy("repo", F.col("pr_number").alias("number")).agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("additions").alias("additions"),
         F.sum("deletions").alias("deletions"),
         F.sum("changes").alias("changes"),
-        F.count_if(F.col("patch").isNull()).alias("binary_files"),
+        F.count_if("binary").alias("binary_files"),
         F.count_if(F.lower("filename").contains("test")).alias("test_files"),
         F.countDistinct(top).alias("directories"),
         F.max("changes").alias("largest_change"),
@@ -275,7 +334,8 @@ def reviewer_activity(pr_list: DataFrame, pr_reviews: DataFrame) -> DataFrame:
     """Per repository and reviewer: reviews given, PRs reviewed, whether the
     account is a bot, and the median hours from a PR's creation to the
     reviewer's submitted reviews of it (interpolated; null without times)."""
-    reviews = pr_reviews.filter(F.col("user_login").isNotNull()).dropDuplicates(["repo", "pr_number", "id"])
+    sent = pr_reviews.filter(F.col("user_login").isNotNull()).select("repo", "pr_number", "id", "user_login", to_utc("submitted_at").alias("submitted"))
+    reviews = latest_by(sent, ["repo", "pr_number", "id"], [F.col("submitted")])
     counts = reviews.groupBy("repo", F.col("user_login").alias("reviewer")).agg(
         F.countDistinct("id").alias("reviews"),
         F.countDistinct("pr_number").alias("prs_reviewed"),
@@ -284,7 +344,7 @@ def reviewer_activity(pr_list: DataFrame, pr_reviews: DataFrame) -> DataFrame:
     delays = reviews.join(created, ["repo", "pr_number"], "inner").select(
         "repo",
         F.col("user_login").alias("reviewer"),
-        hours_between("created_at", to_utc("submitted_at")).alias("hours"),
+        hours_between("created_at", "submitted").alias("hours"),
     )
     med = exact_quantiles(delays, "hours", [0.5], group_cols=["repo", "reviewer"]).select(
         "repo", "reviewer", F.col("value").alias("median_hours_to_review")

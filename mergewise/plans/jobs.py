@@ -17,8 +17,7 @@ from mergewise.operators.prep import Preprocessor
 from mergewise.operators.prep import balanced_weights as _weights
 from mergewise.operators.prep import polynomial_terms as _poly
 from mergewise.operators.quantiles import approx_medians, approx_quantiles, exact_medians
-from mergewise.models.neural import history_frame
-from mergewise.plans import crawl, datasets, deep, ingest, reports, training, workbook
+from mergewise.plans import crawl, datasets, ingest, recipes, reports, training, workbook
 from mergewise.session import output_dir, run_folder
 from mergewise.sources import responses as R
 from mergewise.streaming import ingest as streams
@@ -68,6 +67,10 @@ def per_repo_summary(spark: SparkSession, root: str) -> DataFrame:
     return crawl.per_repo_summary(Tables(spark, root).pr_list)
 
 
+def history_at_opening(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.history_at_opening(Tables(spark, root).pr_list)
+
+
 def pr_file_stats(spark: SparkSession, root: str) -> DataFrame:
     return crawl.pr_file_stats(Tables(spark, root).pr_files)
 
@@ -86,15 +89,15 @@ def approx_ttc_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # --- the crawl feature table ---------------------------------------------------
 
 
-def features_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The crawl feature table as a lazy plan (nothing written)."""
+def features_frame(spark: SparkSession, root: str, text: bool = True) -> DataFrame:
+    """The crawl feature table as a lazy plan (nothing written); without ``text`` no lengths."""
     t = Tables(spark, root)
-    return crawl.crawled_features(t.pr_list, t.pr_details, t.pr_reviews, t.contributors)
+    return crawl.crawled_features(t.pr_list, t.pr_details, t.pr_reviews, t.contributors, text)
 
 
 def crawled_features(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature table, write it sorted by (repo, number), read it back."""
-    out = f"{output_dir(spark)}/crawled_features"
+    out = run_folder(spark, "crawled_features")
     features_frame(spark, root).orderBy(*KEY).write.mode("overwrite").parquet(table_path(out, "features"))
     return spark.read.parquet(table_path(out, "features"))
 
@@ -139,12 +142,12 @@ def median_imputation(spark: SparkSession, root: str, impute_on: str = "all") ->
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
-    rows = datasets.regression_rows(features_frame(spark, root)).select(*KEY, "created_at")
+    rows = datasets.regression_rows(features_frame(spark, root, text=False)).select(*KEY, "created_at")
     return datasets.split(rows).select(*KEY, F.col("rank").cast("bigint").alias("rank"), "split")
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
-    rows = datasets.split(datasets.regression_rows(features_frame(spark, root)).select(*KEY, "created_at"))
+    rows = datasets.split(datasets.regression_rows(features_frame(spark, root, text=False)).select(*KEY, "created_at"))
     return rows.groupBy("split").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.min("created_at").alias("first_created"),
@@ -177,7 +180,7 @@ def regression_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The time-to-close set; its feature list, medians and scaler are stored
     next to the written rows under the output folder."""
     p = _regression(spark, root)
-    out = f"{output_dir(spark)}/regression_dataset"
+    out = run_folder(spark, "regression_dataset")
     p.prep.save(spark, f"{out}/preprocessing")
     rows = p.rows.select(
         *KEY,
@@ -199,7 +202,7 @@ def multitask_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
-    f = datasets.with_targets(features_frame(spark, root)).select(*KEY, "created_at", F.col("merged").cast("boolean"))
+    f = datasets.with_targets(features_frame(spark, root, text=False)).select(*KEY, "created_at", F.col("merged").cast("boolean"))
     train = datasets.split(f).filter(F.col("split") == "train")
     return _weights(train, "merged").select(*KEY, "merged", F.col("weight").cast("double"))
 
@@ -346,7 +349,7 @@ def curated_features_frame(spark: SparkSession, root: str, how: str = "inner") -
 
 def curated_features(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
     """Build the workbook feature table, write it sorted by (project_id, number), read it back."""
-    out = f"{output_dir(spark)}/curated_features"
+    out = run_folder(spark, "curated_features")
     curated_features_frame(spark, root, how).orderBy(*WB_KEY).write.mode("overwrite").parquet(table_path(out, "features"))
     return spark.read.parquet(table_path(out, "features"))
 
@@ -408,13 +411,25 @@ def pr_reviews_from_responses(spark: SparkSession, root: str) -> DataFrame:
     return R.pr_reviews_from_responses(_responses(spark, root))
 
 
+def file_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return R.file_status_counts(_responses(spark, root))
+
+
+def crawl_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return R.crawl_gaps(_responses(spark, root))
+
+
+def review_milestones(spark: SparkSession, root: str) -> DataFrame:
+    return R.review_milestones(_responses(spark, root))
+
+
 def contributors_from_responses(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
     return R.contributors_from_responses(_responses(spark, root), limit=limit)
 
 
 def crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write the five crawl tables and the quarantine; return rows per table."""
-    return ingest.crawl_ingest(spark, _responses(spark, root), f"{output_dir(spark)}/crawl_ingest")
+    return ingest.crawl_ingest(spark, _responses(spark, root), run_folder(spark, "crawl_ingest"))
 
 
 def resume_crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +443,7 @@ def resume_crawl_ingest(spark: SparkSession, root: str) -> DataFrame:
 def crawl_to_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the responses, then build and write the feature table from the
     written crawl tables."""
-    out = f"{output_dir(spark)}/crawl_to_feature_table"
+    out = run_folder(spark, "crawl_to_feature_table")
     ingest.crawl_ingest(spark, _responses(spark, root), out)
     t = Tables(spark, out)
     names = {n: t[n] if _written(spark, out, n) else spark.createDataFrame([], schemas_of(n)) for n in
@@ -543,78 +558,17 @@ def ols_poly_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return training.ols_poly_coefficients(spark, wide_table(spark, root))
 
 
-# --- neural models ----------------------------------------------------------------
-
-
-def _neural_finish(spark: SparkSession, name: str, run: deep.NeuralRun) -> DataFrame:
-    out = run_folder(spark, name)
-    deep.save_run(spark, run, f"{out}/model")
-    history_frame(spark, run.model).write.mode("overwrite").parquet(table_path(out, "history"))
-    return run.predictions
-
-
-def train_mlp_ttc(spark: SparkSession, root: str) -> DataFrame:
-    return _neural_finish(spark, "train_mlp_ttc", deep.train_ttc(features_frame(spark, root), "mlp", "mlp"))
-
-
-def train_wide_deep_ttc(spark: SparkSession, root: str) -> DataFrame:
-    run = deep.train_ttc(features_frame(spark, root), "wide_deep_reg", "raw")
-    return _neural_finish(spark, "train_wide_deep_ttc", run)
-
-
-def train_deep_cross_ttc(spark: SparkSession, root: str) -> DataFrame:
-    run = deep.train_ttc(features_frame(spark, root), "deep_cross_reg", "raw")
-    return _neural_finish(spark, "train_deep_cross_ttc", run)
-
-
-def train_mlp_merge(spark: SparkSession, root: str) -> DataFrame:
-    return _neural_finish(spark, "train_mlp_merge", deep.train_merge(features_frame(spark, root), "mlp_cls"))
-
-
-def train_wide_deep_merge(spark: SparkSession, root: str) -> DataFrame:
-    return _neural_finish(spark, "train_wide_deep_merge", deep.train_merge(features_frame(spark, root), "wide_deep_cls"))
-
-
-def train_deep_cross_merge(spark: SparkSession, root: str) -> DataFrame:
-    run = deep.train_merge(features_frame(spark, root), "deep_cross_cls")
-    return _neural_finish(spark, "train_deep_cross_merge", run)
-
-
-def train_multitask(spark: SparkSession, root: str) -> DataFrame:
-    run = deep.train_multitask(features_frame(spark, root))
-    out = run_folder(spark, "train_multitask")
-    deep.save_run(spark, run, f"{out}/model")
-    s = run.predictions.select(
-        F.col("actual_merged").alias("y"), "probability", F.log1p("actual_hours").alias("ly"),
-        F.log1p("predicted_hours").alias("lp"),
-    )
-    reports.multitask_metrics(s, "y", "probability", "ly", "lp").write.mode("overwrite").parquet(table_path(out, "report"))
-    return run.predictions
-
-
-def neural_training_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per-epoch training and validation loss of the time-to-close network."""
-    run = deep.train_ttc(features_frame(spark, root), "mlp", "mlp")
-    return history_frame(spark, run.model)
-
-
-def neural_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Batch-score every prepared PR (train and test) with the trained
-    time-to-close network: predicted hours per PR, dropout off."""
-    run = deep.train_ttc(features_frame(spark, root), "mlp", "mlp")
-    scored = run.model.transform(run.data, [*KEY, "split"])
-    bounds = deep.train_range(run.data.filter(F.col("split") == "train"))
-    return scored.select(*KEY, "split", deep.to_hours("prediction", bounds).alias("predicted_hours"))
+# --- saved models -----------------------------------------------------------------
 
 
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the time-to-close network, then load it as a later run
-    would and score the test rows with the saved medians and scaler."""
-    features = features_frame(spark, root)
-    run = deep.train_ttc(features, "mlp", "mlp")
-    path = f"{run_folder(spark, 'evaluate_saved_model')}/model"
-    deep.save_run(spark, run, path)
-    return deep.score_saved(spark, path, features_frame(spark, root))
+    """Train and save the time-to-close forest, then load it as a later run
+    would and score the test rows with the saved medians and features."""
+    path = run_folder(spark, "evaluate_saved_model")
+    trained = training.train_forest_ttc(spark, features_frame(spark, root), with_oob=False)
+    recipes.save_classical(spark, "forest_reg", trained, path)
+    scored = recipes.evaluate_classical(spark, root, "forest_reg", path)
+    return scored.select(*KEY, F.col("predicted").alias("prediction"))
 
 
 # --- streaming ----------------------------------------------------------------------

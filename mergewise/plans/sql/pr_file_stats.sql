@@ -1,7 +1,8 @@
 -- Per PR: changed files and sizes from the deduplicated file lists.
 WITH f AS (
-  SELECT DISTINCT ON (repo, pr_number, filename, sha) repo, pr_number, filename, sha, additions, deletions, changes, patch
+  SELECT DISTINCT ON (repo, pr_number, filename) repo, pr_number, filename, additions, deletions, changes, patch
   FROM pr_files
+  ORDER BY repo, pr_number, filename, changes DESC, additions DESC, deletions DESC, patch IS NULL DESC
 )
 SELECT repo, pr_number AS number, count(*) AS files, sum(additions) AS additions, sum(deletions) AS deletions,
        sum(changes) AS changes, count(*) FILTER (WHERE patch IS NULL) AS binary_files,

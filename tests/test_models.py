@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mergewise.models import linear, mllib, networks
+from mergewise.models import linear, mllib
 from mergewise.models.bagging import poisson_weight
-from mergewise.models.neural import NeuralModel, fit
 
 
 def _frame(spark, x, y, names=None):
@@ -78,68 +77,6 @@ def test_logistic_matches_newton_on_the_same_objective(spark):
     assert np.allclose(got, beta, atol=2e-3)
 
 
-@pytest.mark.parametrize("arch", sorted(networks.KINDS))
-def test_network_gradients_match_finite_differences(arch):
-    d, n = 5, 7
-    rng = np.random.default_rng(3)
-    net = networks.build(arch, d)
-    theta = networks.flatten(net.init(rng))
-    x = rng.normal(size=(n, d))
-    kind = networks.KINDS[arch]
-    y = np.c_[rng.integers(0, 2, n), rng.normal(size=n)] if kind == "multi" else (
-        rng.integers(0, 2, (n, 1)).astype(float) if kind == "cls" else rng.normal(size=(n, 1)))
-
-    def loss(th):
-        out, _ = net.forward(networks.unflatten(th, net.shapes()), x, False, None)
-        return networks.loss_and_grad(kind, out, y)[0]
-
-    out, cache = net.forward(networks.unflatten(theta, net.shapes()), x, False, None)
-    _, dout = networks.loss_and_grad(kind, out, y)
-    _, grads = net.backward(networks.unflatten(theta, net.shapes()), cache, dout)
-    g = networks.flatten(grads)
-    idx = rng.choice(len(theta), size=25, replace=False)
-    eps = 1e-6
-    num = np.array([(loss(theta + eps * np.eye(1, len(theta), i)[0]) - loss(theta - eps * np.eye(1, len(theta), i)[0])) / (2 * eps) for i in idx])
-    assert np.allclose(g[idx], num, rtol=1e-4, atol=1e-6)
-
-
-def test_parameter_counts():
-    assert len(networks.flatten(networks.build("mlp", 12).init(np.random.default_rng(0)))) == 12033
-
-
-def _planted(spark, n=600, seed=4):
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, 3))
-    y = 0.8 * x[:, 0] - 0.5 * x[:, 1] + rng.normal(scale=0.05, size=n)
-    df, names = _frame(spark, x, y)
-    return df, names, x, y
-
-
-@pytest.mark.parametrize("rows_per_partition", [10_000, 150])
-def test_distributed_training_learns_planted_signal(spark, rows_per_partition):
-    df, names, x, y = _planted(spark)
-    train, valid = df.filter("number < 500"), df.filter("number >= 500")
-    model = fit(train, valid, "mlp", names, ["y"], max_epochs=30, patience=5, rows_per_partition=rows_per_partition)
-    losses = [h[2] for h in model.history]
-    assert losses[-1] < losses[0] and min(losses) < 0.5 * np.var(y)
-    scored = model.transform(valid, ["number", "y"]).toPandas()
-    assert np.isfinite(scored["prediction"]).all()
-    assert np.mean((scored["prediction"] - scored["y"]) ** 2) < np.var(y)
-
-
-def test_saved_network_predicts_the_same(spark):
-    df, names, _, _ = _planted(spark, n=200)
-    model = fit(df, df, "wide_deep_cls", names, ["y"], max_epochs=2)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
-    model.save(spark, path, '{"features": []}')
-    loaded, prep = NeuralModel.load(spark, path)
-    a = model.transform(df, ["number"]).orderBy("number").toPandas()["probability"]
-    b = loaded.transform(df, ["number"]).orderBy("number").toPandas()["probability"]
-    assert prep == '{"features": []}' and np.array_equal(a.to_numpy(), b.to_numpy())
-    with pytest.raises(FileNotFoundError):
-        NeuralModel.load(spark, path + "-missing")
-
-
 def test_poisson_bag_weights(spark):
     df = spark.range(20000).withColumn("repo", F.lit("r")).withColumnRenamed("id", "number")
     w = df.select(poisson_weight(["repo", "number"], 3, 42).alias("w")).toPandas()["w"].to_numpy()
@@ -148,34 +85,23 @@ def test_poisson_bag_weights(spark):
     assert np.array_equal(w, again)
 
 
-def test_recipe_trained_then_evaluated_in_a_later_run(spark):
-    from mergewise.plans.recipes import run_experiment
+def test_saved_forest_scores_like_the_training_run(spark):
+    from mergewise.plans import jobs, training
     from tests.conftest import sf_dir
 
     root = sf_dir("sf0.01")
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
-    first = run_experiment(spark, root, "mlp_cls", model_path=path)["predictions"]
-    later = run_experiment(spark, root, "mlp_cls", train=False, model_path=path)["predictions"]
+    first = training.train_forest_ttc(spark, jobs.features_frame(spark, root), with_oob=False).predictions
     a = first.orderBy("repo", "number").toPandas()
-    b = later.orderBy("repo", "number").toPandas()
-    assert list(a["number"]) == list(b["number"]) and np.allclose(a["probability"], b["probability"])
-    with pytest.raises(FileNotFoundError):
-        run_experiment(spark, root, "mlp_reg", train=False, model_path=path + "-missing")
+    b = jobs.evaluate_saved_model(spark, root).orderBy("repo", "number").toPandas()
+    assert list(a["number"]) == list(b["number"]) and np.allclose(a["predicted"], b["prediction"])
 
 
-def test_saved_time_to_close_network_scores_like_the_training_run(spark):
-    from mergewise.plans import deep, jobs
+def test_evaluating_without_a_saved_model_fails(spark):
+    from mergewise.plans.recipes import run_experiment
     from tests.conftest import sf_dir
 
-    root = sf_dir("sf0.01")
-    features = jobs.features_frame(spark, root)
-    run = deep.train_ttc(features, "mlp", "mlp", max_epochs=3)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
-    deep.save_run(spark, run, path)
-    a = run.predictions.orderBy("repo", "number").toPandas()
-    b = deep.score_saved(spark, path, jobs.features_frame(spark, root)).orderBy("repo", "number").toPandas()
-    assert list(a["number"]) == list(b["number"]) and np.allclose(a["predicted"], b["prediction"])
-    assert np.isfinite(a["predicted"]).all()
+    with pytest.raises(FileNotFoundError):
+        run_experiment(spark, sf_dir("sf0.001"), "ridge", train=False, model_path=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/missing")
 
 
 @pytest.mark.parametrize("recipe", ["ridge", "poly", "logistic", "logistic_report", "forest_cls"])

@@ -252,15 +252,17 @@ def test_roc_curve_drops_only_collinear_points(spark):
     assert got == [(fp / N, tp / P) for fp, tp in keep]
 
 
-def test_grouped_order_without_broadcast_gives_the_same_result(spark, monkeypatch):
-    import mergewise.operators.ordered as ordered
-
+def test_grouped_order_without_broadcast_gives_the_same_result(spark):
     rows = [("g1" if i % 3 else "g2", i, float(i % 7)) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, i long, v double")
     with_broadcast = sorted(tuple(r) for r in exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect())
-    monkeypatch.setattr(ordered, "BROADCAST_OFFSET_ROWS", 0)
-    without = sorted(tuple(r) for r in exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect())
-    ranked = global_rank(df, [F.col("i")], group_cols=["g"]).collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        without = sorted(tuple(r) for r in exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect())
+        ranked = global_rank(df, [F.col("i")], group_cols=["g"]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert with_broadcast == without
     for g in ("g1", "g2"):
         mine = sorted(r.i for r in ranked if r.g == g)
