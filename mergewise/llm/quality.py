@@ -28,7 +28,7 @@ from mergewise.session import materialize
 STATISTICS = (
     "characters", "word_length", "distinct_words", "repeated_neighbours", "commonest_word", "capitals",
     "digits", "sentence_marks", "other_marks", "words_without_letters", "words_per_line", "repeated_lines",
-)
+)
 THRESHOLD = 0.3
 _KINDS = {"Lu": 1, "Lt": 1, "Nd": 2, "Zs": 4, "Cc": 4}
 

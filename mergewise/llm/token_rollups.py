@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
     return map_batches(
         docs.select("doc_id", "source", "lang", "text"), partial(_count, definition=shared),
         "doc_id long, source string, lang string, tokens long",
-    )
+    )
 
 
 def _committed(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:

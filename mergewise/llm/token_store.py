@@ -168,7 +168,7 @@ def _encode(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch
             new = [
                 pa.array([len(ids)], pa.int64()), pa.array([lanes], pa.int32()), pa.array([states], pa.binary()),
                 pa.array([places], pa.list_(pa.int64())), pa.array([words], pa.binary()), pa.array([zlib.crc32(words)], pa.int64()),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays([*kept, *new], [c.split()[0] for c in _CODED.split(", ")])
 
 

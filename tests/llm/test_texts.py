@@ -68,7 +68,7 @@ def test_every_close_fingerprint_shares_a_variant(spark, distance):
     assert df.where("arrays_overlap(a, b)").count() == 200
 
 
-def test_simhash_of_hot_keys_in_blocks(spark, monkeypatch):
+def test_simhash_of_hot_keys_in_blocks(spark):
     """Fingerprints that share half their bits are compared in blocks with the same result."""
     r = np.random.default_rng(5)
     low = np.unique(r.integers(0, 1 << 12, 900))
