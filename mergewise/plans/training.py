@@ -58,7 +58,13 @@ def top_coefficients(coefs: DataFrame, k: int) -> DataFrame:
 
 
 def _hours_report(pred: DataFrame) -> dict[str, DataFrame]:
-    return {"metrics": ev.regression_summary(pred), "metrics_by_range": ev.metrics_by_range(pred)}
+    """Errors in hours, and how many predictions overflowed on the way back from log hours."""
+    finite = F.abs("predicted") < float("inf")
+    return {
+        "metrics": ev.regression_summary(pred),
+        "metrics_by_range": ev.metrics_by_range(pred),
+        "non_finite": pred.agg(F.count_if(~finite).alias("non_finite")),
+    }
 
 
 # --- workbook recipes -------------------------------------------------------------

@@ -117,3 +117,11 @@ def test_the_split_does_not_read_texts(spark):
     whole = crawl.crawled_features(t.pr_list, t.pr_details, t.pr_reviews, t.contributors)._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in whole.splitlines() if "Aggregate" in line and "title_length" in line]
     assert shuffled and not any("title#" in line or "body#" in line for line in shuffled)
+
+
+def test_hours_reports_count_overflowed_predictions(spark):
+    from mergewise.plans.training import _hours_report
+
+    rows = [(1.0, 2.0), (1.0, float("inf")), (1.0, float("nan")), (3.0, -1.0)]
+    found = _hours_report(spark.createDataFrame(rows, "actual double, predicted double"))
+    assert found["non_finite"].first()[0] == 2
