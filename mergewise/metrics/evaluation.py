@@ -46,6 +46,15 @@ def regression_summary(df: DataFrame, actual: str = "actual", predicted: str = "
     )
 
 
+def finite_summary(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``by``: n and ``non_finite`` predictions, and the errors over the finite
+    ones; these are null where there are none."""
+    finite = ~F.isnan("predicted") & (F.abs("predicted") < float("inf"))
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.count_if(~finite).alias("non_finite"))
+    errors = regression_summary(df.filter(finite), by=by).select(*by, "mae", "rmse", "r2")
+    return counts.join(errors, list(by), "left")
+
+
 def metrics_by_range(df: DataFrame, actual: str = "actual", predicted: str = "predicted", bands=TTC_BANDS):
     """Count, MAE and R^2 within bands of the actual value; empty bands omitted.
     A value on a boundary belongs to the band it starts."""
@@ -157,12 +166,13 @@ def classification_report(df: DataFrame, label: str = "label", predicted: str =
 
 def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Per distinct score: positives and negatives at exactly that score, and
-    cumulative ``tp``/``fp`` over scores >= it, plus class totals."""
+    cumulative ``tp``/``fp`` over scores >= it, class totals, and the score's
+    number ``nth`` from the highest."""
     per = df.filter(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(label) == 1).cast("bigint").alias("pos"),
         F.count_if(F.col(label) != 1).cast("bigint").alias("neg"),
     )
-    out = running_totals(per, [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
+    out = running_totals(per, [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg"), "nth": F.lit(1)})
     return out.select(
         "score",
         "pos",
@@ -171,6 +181,7 @@ def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> D
         F.col("fp_cum").alias("fp"),
         F.col("tp_total").alias("P"),
         F.col("fp_total").alias("N"),
+        F.col("nth_cum").alias("nth"),
     )
 
 
@@ -222,30 +233,21 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     """ROC points from the highest score down, preceded by (0, 0) at a
     threshold above every score; interior collinear points are dropped.
 
-    Neighbours are found by equi-joins on the point index, so no window runs
-    over the whole curve in one task.
+    A point's step from the one before is its own score's counts, so it lies on
+    a straight line when the next score has the same counts; the next score
+    is found by its number, and no window runs over the curve in one task.
     """
     c = score_counts(df, label, score)
-    top = c.agg(F.max("score").alias("mx"), F.max("P").alias("P"), F.max("N").alias("N"))
-    start = top.select(
-        (F.col("mx") + 1).alias("score"),
-        F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"),
-        "P",
-        "N",
-    ).filter(F.col("P").isNotNull())
-    pts = c.select("score", "tp", "fp", "P", "N").unionByName(start)
-    idx = global_rank(pts, [F.col("score").desc()], rank_as="i", count_as="m")
-    prev = idx.select((F.col("i") + 1).alias("i"), F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
-    nxt = idx.select((F.col("i") - 1).alias("i"), F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next"))
-    nb = idx.join(prev, "i", "left").join(nxt, "i", "left")
-    collinear = ((F.col("tp") - F.col("tp_prev")) == (F.col("tp_next") - F.col("tp"))) & (
-        (F.col("fp") - F.col("fp_prev")) == (F.col("fp_next") - F.col("fp"))
+    following = c.select((F.col("nth") - 1).alias("nth"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
+    straight = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
+    kept = c.join(following, "nth", "left").filter(~F.coalesce(straight, F.lit(False)))
+    kept = global_rank(kept, [F.col("nth").asc()], rank_as="point", count_as="__k").select("point", "score", "tp", "fp", "P", "N")
+    none = F.lit(0).cast("bigint")
+    start = c.groupBy("P", "N").agg((F.max("score") + 1).alias("score")).select(
+        none.alias("point"), "score", none.alias("tp"), none.alias("fp"), "P", "N"
     )
-    kept = nb.filter(~F.coalesce(collinear, F.lit(False)))
-    kept = global_rank(kept, [F.col("i").asc()], rank_as="point", count_as="__k")
-    return kept.select(
-        (F.col("point") - 1).cast("int").alias("point"),
+    return start.unionByName(kept).select(
+        F.col("point").cast("int").alias("point"),
         F.col("score").alias("threshold"),
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),

@@ -67,13 +67,12 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     null and ``present`` 0 for a column without values. The columns are
     unpivoted so one distributed pass serves all of them.
     """
-    long = unpivot_values(df, cols)
-    present = long.filter(F.col("value").isNotNull()).groupBy("feature").agg(F.count(F.lit(1)).alias("present"))
-    med = exact_quantiles(long, "value", [0.5], group_cols=["feature"]).select("feature", F.col("value").alias("median"))
+    med = exact_quantiles(unpivot_values(df, cols), "value", [0.5], group_cols=["feature"]).select(
+        "feature", F.col("n").alias("present"), F.col("value").alias("median")
+    )
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature string, __pos int")
     return (
-        names.join(present, "feature", "left")
-        .join(med, "feature", "left")
+        names.join(med, "feature", "left")
         .select("feature", F.coalesce("present", F.lit(0)).cast("bigint").alias("present"), "median", "__pos")
         .orderBy("__pos")
         .drop("__pos")

@@ -222,6 +222,32 @@ def crawled_features(
     )
 
 
+def open_pr_features(pr_list: DataFrame, pr_details: DataFrame, contributors: DataFrame) -> DataFrame:
+    """What is known of each open PR, as the feature table has it for closed ones.
+
+    The author's merge rate is null without closed PRs in the repository, and
+    the sizes are null without details.
+    """
+    lengths = {"title_length": text_length("title"), "body_length": text_length("body", null_as_zero=True)}
+    opened = latest_prs(pr_list.withColumns(lengths), ["state", "user_login", *lengths]).filter(F.col("state") == "open")
+    details = latest_pr_details(pr_details).select(*PR_KEY, "additions", "deletions", "changed_files")
+    counts = contributor_counts(contributors).withColumnRenamed("login", "user_login")
+    rows = (
+        opened.join(author_merge_rate(pr_list), ["repo", "user_login"], "left")
+        .join(details, PR_KEY, "left")
+        .join(counts, ["repo", "user_login"], "left")
+    )
+    return rows.select(
+        *PR_KEY,
+        *lengths,
+        "merge_proportion",
+        "additions",
+        "deletions",
+        "changed_files",
+        F.coalesce("contributions", F.lit(0)).cast("bigint").alias("contributions"),
+    )
+
+
 def history_at_opening(pr_list: DataFrame) -> DataFrame:
     """What was known of the author and the repository when each PR opened.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergewise.functions import hours_between
 from mergewise.metrics import evaluation as ev
 from mergewise.models.cross import cross_layers_column
 from mergewise.operators import profile
@@ -17,8 +18,9 @@ from mergewise.operators.prep import Preprocessor
 from mergewise.operators.prep import balanced_weights as _weights
 from mergewise.operators.prep import polynomial_terms as _poly
 from mergewise.operators.quantiles import approx_medians, approx_quantiles, exact_medians
-from mergewise.plans import crawl, datasets, ingest, recipes, reports, training, workbook
-from mergewise.session import output_dir, run_folder
+from mergewise.plans import crawl, datasets, forecasts, ingest, recipes, reports, training, workbook
+from mergewise.plans.crawl import valid_ttc
+from mergewise.session import materialize, output_dir, run_folder
 from mergewise.sources import responses as R
 from mergewise.streaming import ingest as streams
 from mergewise.sources.csv import read_csv, write_csv
@@ -156,9 +158,10 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    f = features_frame(spark, root)
+    f = features_frame(spark, root, text=False)
     ncols = len(datasets.feature_lists(f)["all"])
-    valid = datasets.regression_rows(f)
+    f = materialize(f.select(*KEY, "created_at", "closed_at"))
+    valid = valid_ttc(f.withColumn("ttc_hours", hours_between("created_at", "closed_at")), 0.0, datasets.TTC_CAP)
     parts = datasets.split(valid.select(*KEY, "created_at"))
     loaded = f.agg(F.lit("loaded").alias("stage"), F.count(F.lit(1)).alias("rows"))
     valid_n = valid.agg(F.lit("valid").alias("stage"), F.count(F.lit(1)).alias("rows"))
@@ -207,8 +210,14 @@ def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
     return _weights(train, "merged").select(*KEY, "merged", F.col("weight").cast("double"))
 
 
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    """Split and merge label of the classification set's rows."""
+    rows = features_frame(spark, root, text=False).select(*KEY, "created_at", F.col("merged").cast("int").alias("label"))
+    return datasets.split(rows).select("split", "label")
+
+
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
-    rows = datasets.classification_dataset(features_frame(spark, root)).rows.select("split", "label")
+    rows = _labels(spark, root)
     both = rows.unionByName(rows.withColumn("split", F.lit("all")))
     counts = both.groupBy("split", "label").agg(F.count(F.lit(1)).alias("count"))
     sizes = both.groupBy("split").agg(F.count(F.lit(1)).alias("__n"))
@@ -218,7 +227,7 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
-    rows = datasets.classification_dataset(features_frame(spark, root)).rows.filter(F.col("split") == "test")
+    rows = _labels(spark, root).filter(F.col("split") == "test")
     agg = rows.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == 1).alias("ones"),
@@ -558,6 +567,31 @@ def ols_poly_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return training.ols_poly_coefficients(spark, wide_table(spark, root))
 
 
+# --- forecasts and model choice ---------------------------------------------------------
+
+
+def score_open_prs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    opened = crawl.open_pr_features(t.pr_list, t.pr_details, t.contributors)
+    return forecasts.score_open_prs(features_frame(spark, root), opened)
+
+
+def compare_ttc_models(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.compare_ttc_models(features_frame(spark, root))
+
+
+def train_ttc_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.train_ttc_per_repo(features_frame(spark, root))
+
+
+def tune_ridge_ttc(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.tune_ridge_ttc(features_frame(spark, root))
+
+
+def choose_merge_threshold(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.choose_merge_threshold(features_frame(spark, root, text=False))
+
+
 # --- saved models -----------------------------------------------------------------
 
 

@@ -28,16 +28,22 @@ def scored_regression(features: DataFrame) -> DataFrame:
     )
 
 
-def scored_classification(features: DataFrame) -> DataFrame:
+def scored_merges(features: DataFrame) -> DataFrame:
+    """The classification scoring for both parts of the split."""
     rows = split(with_targets(features).select(*KEY, "created_at", "merged", "merge_proportion"))
-    return rows.filter(F.col("split") == "test").select(
+    return rows.select(
         *KEY,
+        "split",
         F.col("merged").cast("int").alias("label"),
         F.col("merge_proportion").cast("double").alias("score"),
         to_label("merge_proportion").alias("predicted"),
     )
 
 
+def scored_classification(features: DataFrame) -> DataFrame:
+    return scored_merges(features).filter(F.col("split") == "test").drop("split")
+
+
 def scored_multitask(features: DataFrame) -> DataFrame:
     """Test rows of the multitask split with p = merge rate clamped to [0, 1]
     and q = ln(1 + max(last_pr_update, 0)) as the log-hours prediction."""
