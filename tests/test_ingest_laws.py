@@ -80,10 +80,9 @@ def test_resume_after_partial_run_equals_one_run(spark):
 
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # A stopped run: pr_list finished, pr_details half written without a marker.
-    frames = ingest.ingest_frames(responses)
     first = ingest.resume_crawl_ingest(spark, responses.limit(0), out)  # different input: nothing reusable
     assert {r.table_name for r in first.collect()} == set(ingest.TABLES)
-    frames["pr_details"].limit(3).write.mode("overwrite").parquet(table_path(out, "pr_details"))
+    R.pr_details_from_responses(responses).limit(3).write.mode("overwrite").parquet(table_path(out, "pr_details"))
     counts = {r.table_name: r.row_count for r in ingest.resume_crawl_ingest(spark, responses, out).collect()}
     assert _written_tables(spark, out) == want
     assert counts == {k: len(v) for k, v in want.items()}
@@ -109,8 +108,9 @@ def test_crawl_to_feature_table_equals_features_of_flat_tables(spark):
     from mergewise.plans import crawl
 
     got = jobs.crawl_to_feature_table(spark, root)
-    flat = R.flat_tables(Tables(spark, root).api_responses)
-    want = crawl.crawled_features(flat["pr_list"], flat["pr_details"], flat["pr_reviews"], flat["contributors"])
+    r = Tables(spark, root).api_responses
+    tables = (R.pr_list_from_responses, R.pr_details_from_responses, R.pr_reviews_from_responses, R.contributors_from_responses)
+    want = crawl.crawled_features(*[table(r) for table in tables])
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mergewise.plans import crawl, datasets, jobs, workbook
+from mergewise.sources import responses as R
 from mergewise.sources.tables import Tables
 from tests.conftest import sf_dir
 
@@ -46,3 +47,13 @@ def test_dataset_plan_has_no_python(spark):
     p = datasets.regression_dataset(jobs.features_frame(spark, sf_dir("sf0.01")))
     text = _plan(datasets.output(p))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_response_bodies_stay_where_they_are_read(tables):
+    text = _plan(R.counted(tables.api_responses, "files", ["repo", "pr_number", "page"]))
+    assert "hashpartitioning" not in text and "SortMergeJoin" not in text
+
+
+def test_split_reads_no_text(spark):
+    text = _plan(jobs.features_frame(spark, sf_dir("sf0.01"), text=False))
+    assert "body:string" not in text and "title:string" not in text
