@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergewise.models import linear, mllib
-from mergewise.models.bagging import poisson_weight
+from mergewise.models.bagging import left_out, oob_score, poisson_weight
+from mergewise.operators.prep import Preprocessor
 
 
 def _frame(spark, x, y, names=None):
@@ -85,6 +86,28 @@ def test_poisson_bag_weights(spark):
     assert np.array_equal(w, again)
 
 
+def test_out_of_bag_score_tells_signal_from_noise(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 2))
+    for y, low, high in ((3 * x[:, 0], 0.8, 1.0), (rng.normal(size=400), -2.0, 0.2)):
+        df, names = _frame(spark, x, y)
+        key = ["repo", "number"]
+        got = oob_score(df, names, "y", key, trees=6, max_depth=6).first()
+        outside = [df.select(left_out(key, b, 42).alias("o")).toPandas()["o"].to_numpy() for b in range(6)]
+        assert got["oob_rows"] == np.any(outside, axis=0).sum() and low < got["oob_r2"] < high
+
+
+def test_rows_left_out_are_those_without_weight(spark):
+    df = spark.range(5000)
+    assert df.filter((poisson_weight(["id"], 1, 7) == 0) != left_out(["id"], 1, 7)).count() == 0
+
+
+def test_a_feature_without_values_cannot_be_imputed(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, float("nan"))], "a double, b double")
+    with pytest.raises(ValueError, match="b"):
+        Preprocessor.fit(df, df, ["a", "b"])
+
+
 def test_saved_forest_scores_like_the_training_run(spark):
     from mergewise.plans import jobs, training
     from tests.conftest import sf_dir
