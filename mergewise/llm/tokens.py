@@ -12,7 +12,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -36,18 +36,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class ByteEncoder:
-    """Encode texts with a byte-level definition to little-endian unsigned 32-bit ids."""
+    """Encode texts with a byte-level definition to little-endian unsigned 32-bit ids.
 
-    def __init__(self, definition: dict):
+    tiktoken refuses texts with about a million white-space characters in a
+    row; those go through the tokenizers library.
+    """
+
+    def __init__(self, definition: str):
         import tiktoken
 
+        self.definition, parsed = definition, json.loads(definition)
         byte_of = {chr(c): b for b, c in _BYTES.items()}
-        special = {t["content"] for t in definition["added_tokens"]}
-        ranks = {bytes(map(byte_of.__getitem__, t)): n for t, n in definition["model"]["vocab"].items() if t not in special}
+        special = {t["content"] for t in parsed["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, t)): n for t, n in parsed["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_CUT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def tokenizer(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        try:
+            ids = self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return ids.astype("<u4", copy=False).tobytes()
 
 
 class WordEncoder(dict):
@@ -92,8 +110,7 @@ class WordEncoder(dict):
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> ByteEncoder | WordEncoder:
     """The encoder of this process, which keeps what it learned from task to task."""
-    parsed = json.loads(definition)
-    return WordEncoder(definition) if parsed["model"]["end_of_word_suffix"] else ByteEncoder(parsed)
+    return (WordEncoder if json.loads(definition)["model"]["end_of_word_suffix"] else ByteEncoder)(definition)
 
 
 def encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int | None = END_ID) -> Iterator[tuple[int, bytes]]:
