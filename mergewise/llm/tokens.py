@@ -4,12 +4,15 @@ Two kinds of definition are supported. Byte-level ones are run by tiktoken,
 which gives the same ids several times faster. Those that drop white space
 never join characters across a space, so a text's ids are those of its words
 put together, and a word that was seen before costs one lookup.
+
+The string of an added token, such as ``<|endoftext|>``, gets that token's id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -47,22 +50,20 @@ class ByteEncoder:
 
         self.definition, parsed = definition, json.loads(definition)
         byte_of = {chr(c): b for b, c in _BYTES.items()}
-        special = {t["content"] for t in parsed["added_tokens"]}
+        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         ranks = {bytes(map(byte_of.__getitem__, t)): n for t, n in parsed["model"]["vocab"].items() if t not in special}
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_CUT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_CUT, mergeable_ranks=ranks, special_tokens=special)
 
     @cached_property
     def tokenizer(self):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_str(self.definition)
 
     def encode(self, text: str) -> bytes:
         try:
-            ids = self.encoding.encode_to_numpy(text, disallowed_special=())
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return ids.astype("<u4", copy=False).tobytes()
@@ -71,8 +72,7 @@ class ByteEncoder:
 class WordEncoder(dict):
     """Encode texts with a definition that drops white space and case, remembering the ids of words.
 
-    Strings of special tokens count as ordinary text. ``remember`` bounds the
-    number of words kept.
+    ``remember`` bounds the number of words kept.
     """
 
     def __init__(self, definition: str, remember: int = 1_000_000):
@@ -80,7 +80,10 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.loads(definition)["added_tokens"]}
+        self.cut = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
         self.tokenizer = Tokenizer.from_str(definition)
+        # Added tokens are cut out first. What looks like one in a lower-cased word was written otherwise.
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
 
@@ -102,6 +105,11 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return b"".join(self.added.get(part) or self.encode_words(part) for part in self.cut.split(text))
+        return self.encode_words(text)
+
+    def encode_words(self, text: str) -> bytes:
         # Python lower-cases a sigma by its place in the word, the tokenizer doesn't.
         plain = text if "\u03a3" in text else text.lower()
         return b"".join(map(self.__getitem__, plain.replace("\n", " ").split(" ")))
