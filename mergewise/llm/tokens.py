@@ -112,6 +112,9 @@ class WordEncoder(dict):
     def encode_words(self, text: str) -> bytes:
         # Python lower-cases a sigma by its place in the word, the tokenizer doesn't.
         plain = text if "\u03a3" in text else text.lower()
+        # It composes characters first, and some capitals don't compose with a mark where their small letter does.
+        if not (plain.isascii() or is_normalized("NFC", plain)):
+            plain = text
         return b"".join(map(self.__getitem__, plain.replace("\n", " ").split(" ")))
 
 
