@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from mergewise.llm.arrow import map_batches, texts, whole_runs
 from mergewise.llm.blocks import meet_in_blocks
 from mergewise.llm.components import connected_components, stars
-from mergewise.session import materialize
+from mergewise.session import materialize, run_folder
 
 SHINGLE = 3
 DISTANCE = 3
@@ -56,7 +56,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(``doc_id``, ``bits``): each document's fingerprint as a signed long; a null text counts as empty."""
-    return map_batches(docs.select("doc_id", "text"), partial(_fingerprints, shingle=shingle), "doc_id long, bits long")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), partial(_fingerprints, shingle=shingle), f"doc_id {kind}, bits long")
 
 
 def segments(distance: int) -> list[tuple[int, int]]:
@@ -121,6 +122,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every group of near duplicates."""
-    kept = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of every group of near duplicates: that with the smallest ``doc_id``, nulls last.
+
+    Rows are stored with a number, which tells those with the same or no
+    ``doc_id`` apart.
+    """
+    spark = docs.sparkSession
+    path = run_folder(spark, "near-duplicates")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), F.col("doc.text").alias("text")), shingle, distance)
+    kept = found.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

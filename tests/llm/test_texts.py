@@ -54,6 +54,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(groups_of(pairs, bits).values())
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    a, b, c, d = (words(k, 100) for k in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, d), (None, b), (None, words(9, 100)), (None, words(9, 100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == sorted([(1, a), (3, b), (3, c), (0, d), (0, words(9, 100))])
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3, 5])
 def test_every_close_fingerprint_shares_a_variant(spark, distance):
     r = np.random.default_rng(distance)
