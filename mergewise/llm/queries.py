@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergewise.llm import language, licenses, packing, pivots, quality, secrets, simhash, tiling, token_rollups, token_store
+from mergewise.llm import language, licenses, packing, pieces, pivots, quality, secrets, simhash, tiling, token_rollups, token_store
 from mergewise.llm.tokens import tokenizer_file
 from mergewise.session import run_folder
 from mergewise.sources.tables import read_table
@@ -111,3 +111,15 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding among those of its label."""
     found = pivots.near_duplicate_vectors(read_table(spark, root, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def text_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they give back."""
+    model = pieces.model_file("piece_bpe_32k.model")
+    found = pieces.encode_texts(read_table(spark, root, "documents"), model, decode=True)
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
