@@ -299,8 +299,11 @@ def _histogram(series: list[tuple[str, str]], bins: int, label: str) -> str:
          CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi0 FROM vals GROUP BY {label}
 ), w AS (SELECT *, (hi0 - lo0) / {bins} AS width FROM rng
 ), cnt AS (
-  SELECT vals.{label}, least(CAST(floor((v - lo0) / width) AS INTEGER), {bins - 1}) AS bin, count(*) AS c
-  FROM vals JOIN w ON w.{label} = vals.{label} GROUP BY ALL
+  -- The division may round across an edge; the edges as given out decide.
+  SELECT {label}, least(greatest(near + (v >= lo0 + (near + 1) * width)::INT - (v < lo0 + near * width)::INT, 0), {bins - 1}) AS bin,
+         count(*) AS c
+  FROM (SELECT vals.{label}, v, lo0, width, CAST(floor((v - lo0) / width) AS INTEGER) AS near FROM vals JOIN w ON w.{label} = vals.{label})
+  GROUP BY ALL
 ), grid AS (
   SELECT w.*, b.bin FROM w, (SELECT CAST(range AS INTEGER) AS bin FROM range({bins})) b
 )

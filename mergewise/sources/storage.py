@@ -1,12 +1,13 @@
 """Small file-system helpers on the cluster's Hadoop file system.
 
-Used only to check whether a job's own output already exists (to resume
-work) and to remove a folder the same run has just written.
+They check whether a job's own output already exists (to resume work), remove a
+folder the same run has just written, and read and create small text files.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,34 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    fs, p = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole under its name; an error if the name is taken."""
+    fs, p = _fs(spark, path)
+    draft = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}")[1]
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """A short id of the files a DataFrame reads (name, size and time of change) and of its schema."""
     h = hashlib.sha1()

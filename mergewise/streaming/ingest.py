@@ -53,7 +53,7 @@ def start_review_ingest(
     checked = R.parsed(read_stream_parquet(spark, source, API_RESPONSES))
     pages = checked.filter(F.col("reason").isNull() & F.col("endpoint").isin("pulls", "reviews"))
     stored = pages.select(API_RESPONSES.names).writeStream.foreachBatch(_batch_writer(f"{out}/pages"))
-    bad = checked.filter(F.col("reason").isin("http_status", "bad_json")).drop("doc")
+    bad = checked.filter(F.col("reason").isin("http_status", "bad_json")).drop("items")
     aside = bad.writeStream.format("parquet").option("path", f"{out}/quarantine")
     return [
         _trigger(stored.option("checkpointLocation", f"{checkpoint}/pages"), available_now).start(),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mergewise.plans import ingest, jobs
 from mergewise.sources import responses as R
+from mergewise.sources.storage import input_fingerprint
 from mergewise.sources.tables import Tables, table_path
 from tests.conftest import sf_dir
 
@@ -71,24 +72,55 @@ def _written_tables(spark, out):
     return t
 
 
-def test_resume_after_partial_run_equals_one_run(spark):
-    root = sf_dir("odd")
-    responses = Tables(spark, root).api_responses
-    clean = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def test_resume_after_a_stop_equals_one_run(spark, monkeypatch):
+    responses = Tables(spark, sf_dir("odd")).api_responses
+    clean, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     ingest.crawl_ingest(spark, responses, clean)
     want = _written_tables(spark, clean)
 
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # A stopped run: pr_list finished, pr_details half written without a marker.
-    first = ingest.resume_crawl_ingest(spark, responses.limit(0), out)  # different input: nothing reusable
-    assert {r.table_name for r in first.collect()} == set(ingest.TABLES)
-    R.pr_details_from_responses(responses).limit(3).write.mode("overwrite").parquet(table_path(out, "pr_details"))
+    def visible():
+        return {name: _rows(ingest.ingested(spark, out, name)) for name in ingest.TABLES}
+
+    ingest.resume_crawl_ingest(spark, responses.limit(0), out)  # an earlier, different input
+    before = visible()
+    whole, made = ingest.ingest_frame, []
+
+    def stops(spark, pages, name, listed):
+        made.append(name)
+        if name == "pr_files":
+            # A folder without the mark of success, as a stopped write leaves it.
+            os.makedirs(f"{out}/data/{input_fingerprint(responses)}/pr_files/stopped/_temporary")
+            raise KeyboardInterrupt
+        return whole(spark, pages, name, listed)
+
+    monkeypatch.setattr(ingest, "ingest_frame", stops)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.resume_crawl_ingest(spark, responses, out)
+    assert visible() == before
+    monkeypatch.setattr(ingest, "ingest_frame", lambda spark, pages, name, listed: made.append(name) or whole(spark, pages, name, listed))
     counts = {r.table_name: r.row_count for r in ingest.resume_crawl_ingest(spark, responses, out).collect()}
-    assert _written_tables(spark, out) == want
+    assert sorted(made) == sorted([*ingest.TABLES, "pr_files"])
+    assert visible() == want
     assert counts == {k: len(v) for k, v in want.items()}
     again = {r.table_name: r.row_count for r in ingest.resume_crawl_ingest(spark, responses, out).collect()}
-    assert again == counts
-    assert _written_tables(spark, out) == want
+    assert again == counts and len(made) == len(ingest.TABLES) + 1
+
+
+def test_every_body_is_parsed_once_for_all_tables(spark, monkeypatch):
+    frames, whole = {}, ingest.ingest_frame
+
+    def seen(spark, pages, name, listed):
+        frames[name] = whole(spark, pages, name, listed)
+        return frames[name]
+
+    monkeypatch.setattr(ingest, "ingest_frame", seen)
+    ingest.crawl_ingest(spark, Tables(spark, sf_dir("sf0.001")).api_responses, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    endpoints = {"pr_list": "pulls", "pr_details": "pull", "pr_files": "files", "pr_reviews": "reviews", "contributors": "contributors"}
+    for name, df in frames.items():
+        plan = df._jdf.queryExecution().executedPlan().toString().lower()
+        assert "parsejson" not in plan and "parse_json" not in plan and "api_responses" not in plan
+        if name in endpoints:
+            assert f"= {endpoints[name]})" in plan[plan.index("partitionfilters") :]
 
 
 @pytest.mark.parametrize("cut_fraction", [0.0, 0.3, 0.7, 1.01])
@@ -145,23 +177,32 @@ def test_crawler_csv_keeps_crlf_text_and_reads_na_tokens(spark):
 PR_NUMBER_SCHEMA = "number bigint, body string, title string"
 
 
-def test_upsert_rewrites_only_touched_buckets(spark):
-    root = sf_dir("odd")
-    responses = Tables(spark, root).api_responses
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
-    store = ingest.IncrementalStore(spark, out, buckets=16)
+def test_upsert_writes_only_touched_buckets(spark):
+    responses = Tables(spark, sf_dir("odd")).api_responses
+    store = ingest.IncrementalStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", buckets=16)
     store.load(responses)
-    folder = f"{out}/pr_details.parquet"
-
-    def stamps():
-        return {d: os.path.getmtime(os.path.join(folder, d)) for d in os.listdir(folder) if d.startswith("bucket=")}
-
-    before = stamps()
+    before = store.snapshots.current()["tables"]
     one_pr = responses.filter((F.col("endpoint") == "pull") & (F.col("status") == 200)).limit(1)
     log = store.upsert(one_pr).collect()
-    after = stamps()
-    changed = {d for d in after if after[d] != before.get(d)}
-    assert len(log) <= 1 and len(changed) <= 1 and len(after) == len(before)
+    after = store.snapshots.current()["tables"]
+    changed = {name: [k for k in after[name] if after[name][k] != before[name].get(k)] for name in before}
+    assert len(log) == 1 and len(changed.pop("pr_details")) == 1 and not any(changed.values())
+
+
+def test_a_stopped_merge_changes_no_table(spark, monkeypatch):
+    responses = Tables(spark, sf_dir("sf0.001")).api_responses
+    store = ingest.IncrementalStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", buckets=4)
+    store.load(responses.limit(20))
+    before = {name: _rows(store.table(name)) for name in ingest.STATE_KEYS}
+    write = store._write
+    monkeypatch.setattr(store, "_write", lambda name, rows: write(name, rows) if name != "pr_reviews" else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.upsert(responses)
+    assert {name: _rows(store.table(name)) for name in ingest.STATE_KEYS} == before
+    base = store.snapshots.current()
+    store.snapshots.commit(base, {})
+    with pytest.raises(FileExistsError):
+        store.snapshots.commit(base, {})
 
 
 def test_latest_fetch_of_a_hot_page(spark):
@@ -181,7 +222,7 @@ def test_latest_fetch_of_a_hot_page(spark):
     for j in range(5):
         rows.append((1000 + j, "reviews", "o/r", 8, j + 1, 200, base, f'[{{"id": {1000 + j}}}]'))
     df = spark.createDataFrame(rows, API_RESPONSES).repartition(6)
-    got = {(r.pr_number, r.page): r.response_id for r in R.counted(df, "reviews", ["repo", "pr_number", "page"]).collect()}
+    got = {(r.pr_number, r.page): r.response_id for r in R.counted(df, "reviews").collect()}
     good = [r for r in rows if r[5] == 200 and r[3] == 7]
     want_hot = max(good, key=lambda r: (r[6], r[0]))[0]
     assert got[(7, 1)] == want_hot and len(got) == 6

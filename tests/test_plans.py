@@ -50,7 +50,7 @@ def test_dataset_plan_has_no_python(spark):
 
 
 def test_response_bodies_stay_where_they_are_read(tables):
-    text = _plan(R.counted(tables.api_responses, "files", ["repo", "pr_number", "page"]))
+    text = _plan(R.counted(tables.api_responses, "files"))
     assert "hashpartitioning" not in text and "SortMergeJoin" not in text
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mergewise.operators.profile import histogram
 from mergewise.plans import crawl, ingest, jobs
 from mergewise.sources import responses as R
+from mergewise.sources.fields import extract_fields
 from mergewise.sources.schemas import API_RESPONSES, PR_REVIEWS
 from mergewise.sources.tables import Tables
 from mergewise.streaming import ingest as streams
@@ -37,6 +38,43 @@ def test_only_whole_json_bodies_are_accepted(spark):
     assert found == {3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "wrong_shape", 9: "wrong_shape"}
 
 
+def test_fields_of_any_spec(spark):
+    item = {"a": {"b": {"c": 5}, "it's": "x"}, "n": None, "list": [1, 2], "text": "t", "a.b": True}
+    pages = explode(spark, [item, {"a": 3}, "text", {}])
+    spec = ["text", ("a", "b"), ("a", "b", "c"), ("a", "b", "c", "d"), ("a", "it's"), "n", "list", "a.b", ("none", "of", "these")]
+    found = extract_fields(pages, spec, keep=["pos"])
+    assert found.columns == ["pos", "text", "a/b", "a/b/c", "a/b/c/d", "a/it's", "n", "list", "a.b", "none/of/these"]
+    rows = [tuple(r)[1:] for r in found.orderBy("pos").collect()]
+    assert rows[0] == ("t", '{"c":5}', "5", None, "x", None, "[1,2]", "true", None)
+    assert set(rows[1] + rows[2] + rows[3]) == {None}
+    typed = extract_fields(pages, {("a", "b", "c"): "bigint", "text": "double"}, separator="_").first()
+    assert typed.asDict() == {"a_b_c": 5, "text": None}
+
+
+def explode(spark, items):
+    return R.explode_pages(R.counted(responses(spark, [("pulls", None, items)]), "pulls"))
+
+
+def test_bodies_too_large_for_one_value(spark, monkeypatch):
+    # Twelve made-up reviews of 12 million characters each, and one small broken page as long.
+    texts = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda k: F.concat(F.lit('{"id": '), k, F.lit(', "body": "'), F.repeat(F.lit("x"), 12_000_000), F.lit('"}')))
+    body = F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
+    rows = responses(spark, [("pulls", None, [PR]), ("reviews", 7, "[]"), ("reviews", 8, "[]")]).coalesce(1)
+    large = rows.withColumn("body", F.when(F.col("response_id") == 1, body).otherwise(F.col("body")))
+    large.write.parquet(path := tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in")
+    stored = spark.read.schema(API_RESPONSES).parquet(path)
+    reviews = R.pr_reviews_from_responses(stored).select("id", F.length("body")).collect()
+    assert sorted(map(tuple, reviews)) == [(k, 12_000_000) for k in range(1, 13)]
+
+
+def test_large_single_objects(spark, monkeypatch):
+    monkeypatch.setattr(R, "ONE_VALUE", 0)
+    monkeypatch.setattr(F, "try_parse_json", lambda text: F.lit(None).cast("variant"))
+    rows = responses(spark, [("pulls", None, [PR]), ("pull", 7, {**PR, "user": {"login": "x"}, "commits": 3, "other": [1]}), ("pull", 7, '{"number": 7} x')])
+    found = R.pr_details_from_responses(rows).collect()
+    assert [(r["number"], r["user_login"], r["commits"], r["merged"]) for r in found] == [(7, "x", 3, None)]
+
+
 def test_merged_store_equals_one_run_at_every_cut(spark):
     review, file = {"id": 1, "submitted_at": None}, {"sha": "0", "filename": "f", "additions": 1, "deletions": 0, "changes": 1}
     df = responses(
