@@ -39,7 +39,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def letter_profile(text: str, width: int = WIDTH) -> np.ndarray | None:
     """Unit vector of hashed letter sequences with damped counts; None without letters."""
     plain = _NOT_LETTERS.sub(" ", f" {text.lower()} ")
-    if not plain.strip():
+    # Fractions, superscripts and numeral signs are word characters but no letters.
+    if not any(map(str.isalpha, plain)):
         return None
     codes = np.frombuffer(plain.encode("utf-32-le", "replace"), "<u4")
     one = codes[1:-1] * np.uint32(2654435761)
@@ -94,15 +95,17 @@ def _weights(model) -> np.ndarray:
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or a letter are left out.
 
-    At most about ``sample`` documents of each language are used, chosen by a
-    hash of the text.
+    At most about ``sample`` different texts of each language are used, chosen
+    by a hash of the text. Copies count once, so a language with few different
+    texts is learned from all of them.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in different.collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, WIDTH + 1)), {})
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     rows = materialize(map_batches(chosen, _profiles, "lang string, profile array<double>"))
     known = {r["lang"] for r in rows.select("lang").distinct().collect()}
     family_of = {code: name for name, codes in FAMILIES.items() for code in codes}

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -74,7 +75,17 @@ def slots(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, i
     return rows
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int) -> Iterator[pa.RecordBatch]:
+def _as_bytes(ids: bytes, width: int) -> bytes:
+    """Ids of four bytes each as ids of ``width`` bytes."""
+    if width == 4:
+        return ids
+    values = np.frombuffer(ids, "<u4")
+    if values.max(initial=0) >= 1 << 8 * width:
+        raise ValueError(f"the tokenizer has ids that don't fit {width} bytes")
+    return values.astype(f"<u{width}").tobytes()
+
+
+def _cut(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int, width: int) -> Iterator[pa.RecordBatch]:
     task, seen, rows, held = TaskContext.get().partitionId(), Counter(), [], 0
     names, types = [x.split()[0] for x in PIECES.split(", ")], [pa.int64()] * 4 + [pa.binary(), pa.int32(), pa.int64()]
 
@@ -86,7 +97,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int)
         for start in range(0, total, size):
             part = ids[4 * start : 4 * (start + size)]
             length = len(part) // 4
-            rows.append((doc, start, length, total, part, task, seen[length]))
+            rows.append((doc, start, length, total, _as_bytes(part, width), task, seen[length]))
             seen[length] += 1
             held += length
         if held > BATCH_IDS:
@@ -96,16 +107,21 @@ def _cut(batches: Iterator[pa.RecordBatch], definition, end_id: int, size: int)
         yield batch()
 
 
-def cut_documents(docs: DataFrame, definition: str, size: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, definition: str, size: int = SEQUENCE, end_id: int = END_ID, width: int = 4
+) -> DataFrame:
     """Tokenize ``docs`` and store them as pieces of at most ``size`` ids.
 
+    ``ids`` are little-endian unsigned integers of ``width`` bytes; 2 are enough
+    for vocabularies of up to 65,536 ids and halve what is stored and moved.
+
     ``task`` and ``nth`` say which piece of its length a row is within the task
     that wrote it; they are stored, so a lost executor can't change them. A
     null text counts as empty and is left with its end id.
     """
     spark = docs.sparkSession
     path = run_folder(spark, "pieces")
-    cut = partial(_cut, definition=spark.sparkContext.broadcast(definition), end_id=end_id, size=size)
+    cut = partial(_cut, definition=spark.sparkContext.broadcast(definition), end_id=end_id, size=size, width=width)
     map_batches(docs.select("doc_id", "text"), cut, PIECES).write.option("compression", "zstd").parquet(path)
     return spark.read.schema(PIECES).parquet(path)
 
@@ -134,7 +150,7 @@ def place(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """(``sequence_id``, ``n_tokens``, ``doc_ids``, ``starts``, ``ids``): whole sequences from placed pieces with their ids."""
+    """(``sequence_id``, ``n_tokens``, ``doc_ids``, ``starts``, ``ids``): whole sequences from placed pieces with their ids, as wide as in the pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     return placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens")).select(
         "sequence_id",

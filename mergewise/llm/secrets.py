@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from mergewise.sources.storage import exists
 
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 #: Kind, pattern, the group that holds the secret, its least length. Findings are ordered by this list.
 RULES = (
     ("assign", r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?s:.*?)(?:-----END [A-Z ]*PRIVATE KEY-----|\z)", 0, 1),
     ("code_host", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     ("chat", r"xox[abeoprs]-[A-Za-z0-9-]+", 0, 15),
 )
@@ -133,13 +133,18 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
-    """``docs`` with every finding in ``text`` replaced by ``MASK``; other columns and rows stay."""
-    found = findings(update_ledger(docs, ledger)).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    joined = docs.withColumn("_blob", blob_id()).join(found, "_blob", "left").withColumn("_bytes", F.encode("text", "UTF-8"))
+    """``docs`` with every finding in ``text`` replaced by ``MASK``; other columns and rows stay.
+
+    A private key is masked to its end line, or to the end of the text if that is missing.
+    """
+    found = findings(update_ledger(docs, ledger)).select("blob", "spans")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), blob_id().alias("blob"), F.encode("text", "UTF-8").alias("bytes"))
     masked = F.expr(
         f"""concat(
-          array_join(transform(_spans, s -> if(s.first >= s.covered,
-            concat(decode(substring(_bytes, int(s.covered) + 1, int(s.first - s.covered)), 'UTF-8'), '{MASK}'), '')), ''),
-          decode(substring(_bytes, int(array_max(_spans.last)) + 1), 'UTF-8'))"""
+          array_join(transform(spans, s -> if(s.first >= s.covered,
+            concat(decode(substring(bytes, int(s.covered) + 1, int(s.first - s.covered)), 'UTF-8'), '{MASK}'), '')), ''),
+          decode(substring(bytes, int(array_max(spans.last)) + 1), 'UTF-8'))"""
     )
-    return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text"))).select(docs.columns)
+    text = F.when(F.col("spans").isNotNull(), masked).otherwise(F.col("doc.text"))
+    joined = whole.join(found, "blob", "left")
+    return joined.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

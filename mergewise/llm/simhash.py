@@ -20,6 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,17 +122,27 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     return prints.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """(``row``, ``doc``): each row of ``docs`` with a value of its own, the same in every later scan.
+
+    Rows read from Parquet files have their file and place in it. Others are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select(F.struct(place["file_path"], place["row_index"]).alias("row"), F.struct(*docs.columns).alias("doc"))
+    except AnalysisException:
+        path = run_folder(docs.sparkSession, "near-duplicates")
+        docs.write.parquet(path)
+        return _told_apart(docs.sparkSession.read.parquet(path))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Keep one row of every group of near duplicates: that with the smallest ``doc_id``, nulls last.
 
-    Rows are stored with a number, which tells those with the same or no
-    ``doc_id`` apart.
+    Rows with the same ``doc_id``, or without one, are told apart by their place in their files.
     """
-    spark = docs.sparkSession
-    path = run_folder(spark, "near-duplicates")
-    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = _told_apart(docs)
     place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row")
     found = near_duplicates(rows.select(place.alias("doc_id"), F.col("doc.text").alias("text")), shingle, distance)
-    kept = found.where("doc_id.row = component_id.row").select("doc_id.row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    dropped = found.where("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +134,22 @@ def _search(batches: Iterator[pa.RecordBatch], items, seed: int, match: int, cov
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
+def _keep(batches: Iterator[pa.RecordBatch], items, seed: int, match: int, coverage: float) -> Iterator[pa.RecordBatch]:
+    index = ItemIndex(items.value, seed, match)
+    for batch in batches:
+        yield batch.filter(pa.array([not any(index.find(t, coverage)) for t in texts(batch["text"])], pa.bool_()))
+
+
+def _blocks(items: DataFrame) -> Iterator:
+    """The items as broadcast lists of (id, text), each of bounded size."""
+    items = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_CHARACTERS) or 1
+    for k in range(blocks):
+        block = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()]
+        yield items.sparkSession.sparkContext.broadcast(block)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, seed: int = SEED, match: int = MATCH, coverage: float = COVERAGE) -> DataFrame:
     """One row of ``RESULT`` per document and benchmark item that it covers.
 
@@ -141,20 +157,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed: int = SEED, match: int =
     items of fewer than ``seed`` words can't be told from chance: neither is
     ever found. Repeated rows of ``docs`` are reported each time.
     """
-    spark = docs.sparkSession
-    items = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_CHARACTERS) or 1
-    docs = docs.select("doc_id", "text")
-    found = None
-    for k in range(blocks):
-        block = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()]
-        search = partial(_search, items=spark.sparkContext.broadcast(block), seed=seed, match=match, coverage=coverage)
-        part = map_batches(docs, search, RESULT)
-        found = part if found is None else found.unionByName(part)
-    return found
+    how = {"seed": seed, "match": match, "coverage": coverage}
+    parts = [map_batches(docs.select("doc_id", "text"), partial(_search, items=block, **how), RESULT) for block in _blocks(items)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, seed: int = SEED, match: int = MATCH, coverage: float = COVERAGE) -> DataFrame:
-    """The rows of ``docs``, all columns, that contain no benchmark item."""
-    return docs.join(find_leaks(docs, items, seed, match, coverage).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of ``docs``, all columns, whose text contains no benchmark item; each row is judged by its own text."""
+    for block in _blocks(items):
+        docs = map_batches(docs, partial(_keep, items=block, seed=seed, match=match, coverage=coverage), docs.schema)
+    return docs
