@@ -38,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of ids."""
-    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Tokenize the documents and pack them into sequences of ids, unsigned 16-bit integers."""
+    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), width=2)
     return packing.sequences(packing.place(pieces))
 
 
