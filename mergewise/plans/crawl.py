@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mergewise.functions import hours_between, text_length, to_utc
 from mergewise.operators.dedup import latest_by
+from mergewise.operators.joins import look_up
 from mergewise.operators.ordered import running_totals
 from mergewise.operators.quantiles import exact_quantiles
 
@@ -119,7 +120,7 @@ def contributions_lookup(pr_list: DataFrame, contributors: DataFrame) -> DataFra
     """Each PR's author and the author's contributions in that repo (0 if unlisted)."""
     prs = latest_prs(pr_list, ["user_login"]).select("repo", "number", F.col("user_login").alias("author"))
     counts = contributor_counts(contributors).withColumnRenamed("login", "author")
-    return prs.join(counts, ["repo", "author"], "left").select(
+    return look_up(prs, counts, ["repo", "author"], PR_KEY).select(
         "repo",
         "number",
         "author",
@@ -190,18 +191,16 @@ def crawled_features(
     lengths = {"title_length": text_length("title"), "body_length": text_length("body", null_as_zero=True)}
     measured = pr_list.withColumns({k: v if text else F.lit(None).cast("int") for k, v in lengths.items()})
     prs = closed_prs(measured, ["user_login", *lengths, *TIME_COLUMNS])
-    rate = merge_rate_of(prs).select("repo", "user_login", "merge_proportion")
+    rate = merge_rate_of(prs)
     details = latest_pr_details(pr_details).select("repo", "number", "additions", "deletions", "changed_files")
     counts = contributor_counts(contributors).withColumnRenamed("login", "user_login")
     last_review = pr_reviews.groupBy("repo", F.col("pr_number").alias("number")).agg(
         F.max(to_utc("submitted_at")).alias("last_review_at")
     )
-    rows = (
-        prs.join(rate, ["repo", "user_login"], "inner")
-        .join(details, PR_KEY, "inner")
-        .join(counts, ["repo", "user_login"], "left")
-        .join(last_review, PR_KEY, "left")
-    )
+    author = ["repo", "user_login"]
+    known = rate.select(*author, "merge_proportion").join(counts, author, "left")
+    sizes = rate.select(*author, F.col("closed_prs").alias("n"))
+    rows = look_up(prs, known, author, PR_KEY, "inner", sizes).join(details, PR_KEY).join(last_review, PR_KEY, "left")
     return rows.select(
         "repo",
         "number",
