@@ -106,8 +106,9 @@ class Preprocessor:
             for c in features:
                 aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
             stats = filled.agg(*aggs).first()
-            prep.means = {c: float(stats[f"m_{c}"]) for c in features}
-            prep.stds = {c: (float(stats[f"s_{c}"]) or 1.0) for c in features}
+            # Without rows to fit on, values stay as they are.
+            prep.means = {c: float(stats[f"m_{c}"] or 0.0) for c in features}
+            prep.stds = {c: (float(stats[f"s_{c}"] or 0.0) or 1.0) for c in features}
         return prep
 
     # applying --------------------------------------------------------

@@ -132,6 +132,29 @@ def multitask_dataset(features: DataFrame, impute_on: str = "all") -> Prepared:
     return prepare(rows, CLASSIFICATION_FEATURES, ["label_merged", "log_ttc_hours"], impute_on=impute_on)
 
 
+#: What the workbook knows of a PR besides later activity.
+PROJECT_FEATURES = [
+    "additions", "deletions", "title_length", "body_length", "files_added", "files_deleted", "files_updated",
+    "changes_per_week", "merge_proportion",
+]
+
+
+def project_dataset(curated: DataFrame) -> DataFrame:
+    """One project's curated rows with valid times, both targets and prepared features.
+
+    Gaps are filled with medians over all rows, or 0 where a feature has no
+    value; the first 80% by creation time and number are for training, and
+    their mean and deviation scale the features.
+    """
+    rows = valid_ttc(curated.withColumn("ttc_hours", hours_between("created_at", "closed_at")), 0.0, TTC_CAP)
+    targets = [F.col("merged").cast("int").alias("label_merged"), F.log1p("ttc_hours").alias("log_ttc_hours")]
+    split_rows = chronological_split(rows.select("project_id", "number", "created_at", *targets, *PROJECT_FEATURES), "created_at", ("number",))
+    medians = Preprocessor.fit_medians(split_rows, PROJECT_FEATURES)
+    filled = Preprocessor(PROJECT_FEATURES, {c: m or 0.0 for c, m in medians.items()}, scale=False).impute(split_rows)
+    scaler = Preprocessor.fit(filled, filled.filter(F.col("split") == "train"), PROJECT_FEATURES, impute=False)
+    return scaler.transform(filled).select("project_id", "number", "split", "label_merged", "log_ttc_hours", *PROJECT_FEATURES)
+
+
 def output(prepared: Prepared, key: tuple[str, ...] = ("repo", "number")) -> DataFrame:
     """Rows as key, split, labels, features (all features as double)."""
     p = prepared

@@ -26,7 +26,7 @@ from mergewise.streaming import ingest as streams
 from mergewise.sources.csv import read_csv, write_csv
 from mergewise.sources.schemas import PR_LIST, TABLES
 from mergewise.sources.storage import exists, input_fingerprint
-from mergewise.sources.tables import Tables, table_path
+from mergewise.sources.tables import Tables, read_project, table_path, write_by_project
 
 KEY = ["repo", "number"]
 WB_KEY = ["project_id", "number"]
@@ -368,6 +368,18 @@ def last_comment_hours(spark: SparkSession, root: str) -> DataFrame:
     return workbook.last_comment_hours(t.pr_info, t.pr_comment_info)
 
 
+def project_multitask_dataset(spark: SparkSession, root: str, project_id: int = 7000001) -> DataFrame:
+    """The joint merge and time-to-close set of one project of the workbook.
+
+    The feature rows of all projects are stored by project first, as a nightly
+    job would; the dataset then reads only what is stored for its project.
+    """
+    out = run_folder(spark, "curated_features_by_project")
+    write_by_project(curated_features_frame(spark, root), out, "features", "project_id")
+    rows = read_project(spark, out, "features", "project_id", project_id)
+    return datasets.project_dataset(rows)
+
+
 def missing_counts(spark: SparkSession, root: str) -> DataFrame:
     return workbook.missing_counts(wide_table(spark, root))
 
@@ -600,7 +612,7 @@ def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
     would and score the test rows with the saved medians and features."""
     path = run_folder(spark, "evaluate_saved_model")
     trained = training.train_forest_ttc(spark, features_frame(spark, root), with_oob=False)
-    recipes.save_classical(spark, "forest_reg", trained, path)
+    recipes.save_classical(trained, path)
     scored = recipes.evaluate_classical(spark, root, "forest_reg", path)
     return scored.select(*KEY, F.col("predicted").alias("prediction"))
 

@@ -7,10 +7,14 @@ back to the schema stored in Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergewise.sources import schemas
 
+#: Folders of a table that is stored by project.
+PROJECT_PARTS = 256
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -32,6 +36,28 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def _project_part(project: Column) -> Column:
+    return F.pmod(F.xxhash64(project), F.lit(PROJECT_PARTS)).cast("int")
+
+
+def write_by_project(df: DataFrame, root: str, name: str, project: str) -> str:
+    """Store a new table in folders by a hash of its column ``project``.
+
+    The number of folders is fixed, however many projects there are. A project
+    with many rows is written by several tasks.
+    """
+    path = table_path(root, name)
+    df.withColumn("project_part", _project_part(F.col(project))).write.partitionBy("project_part").parquet(path)
+    return path
+
+
+def read_project(spark: SparkSession, root: str, name: str, project: str, value: int | str) -> DataFrame:
+    """One project's rows of a table stored by ``write_by_project``; no other folder is read."""
+    rows = spark.read.parquet(table_path(root, name))
+    wanted = F.lit(value).cast(rows.schema[project].dataType)
+    return rows.filter((F.col("project_part") == _project_part(wanted)) & (F.col(project) == wanted)).drop("project_part")
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).pr_list`` reads ``pr_list``."""
 
