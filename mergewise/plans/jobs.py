@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mergewise.functions import hours_between
 from mergewise.metrics import evaluation as ev
 from mergewise.models.cross import cross_layers_column
+from mergewise.models.mllib import TREE_DEPTH
 from mergewise.operators import profile
 from mergewise.operators.prep import Preprocessor
 from mergewise.operators.prep import balanced_weights as _weights
@@ -550,12 +551,16 @@ def train_logistic_report_merge(spark: SparkSession, root: str) -> DataFrame:
     return _finish(spark, "train_logistic_report_merge", t)
 
 
-def train_forest_merge(spark: SparkSession, root: str) -> DataFrame:
-    return _finish(spark, "train_forest_merge", training.train_forest_merge(spark, features_frame(spark, root)))
+def train_forest_merge(spark: SparkSession, root: str, max_depth: int = TREE_DEPTH) -> DataFrame:
+    """``max_depth`` may go up to 30, the most that Spark's trees allow."""
+    t = training.train_forest_merge(spark, features_frame(spark, root), max_depth=max_depth)
+    return _finish(spark, "train_forest_merge", t)
 
 
-def train_forest_ttc(spark: SparkSession, root: str) -> DataFrame:
-    return _finish(spark, "train_forest_ttc", training.train_forest_ttc(spark, features_frame(spark, root)))
+def train_forest_ttc(spark: SparkSession, root: str, max_depth: int = TREE_DEPTH) -> DataFrame:
+    """``max_depth`` may go up to 30, the most that Spark's trees allow."""
+    t = training.train_forest_ttc(spark, features_frame(spark, root), max_depth=max_depth)
+    return _finish(spark, "train_forest_ttc", t)
 
 
 def top_importances(spark: SparkSession, root: str) -> DataFrame:

@@ -205,10 +205,12 @@ def train_logistic_report_merge(spark: SparkSession, features: DataFrame, max_it
     return Trained(pred, reports, model, prep)
 
 
-def train_forest_merge(spark: SparkSession, features: DataFrame, trees: int = 100, seed: int = 42) -> Trained:
+def train_forest_merge(
+    spark: SparkSession, features: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = mllib.TREE_DEPTH
+) -> Trained:
     data, prep = _crawl_classification_data(features, REPORT_FEATURES)
     train = balanced_weights(data.filter(F.col("split") == "train"), "label", "weight")
-    model = mllib.fit_forest_classifier(train, REPORT_FEATURES, "label", "weight", trees=trees, seed=seed)
+    model = mllib.fit_forest_classifier(train, REPORT_FEATURES, "label", "weight", trees=trees, seed=seed, max_depth=max_depth)
     test = mllib.predict(model, data.filter(F.col("split") == "test"), REPORT_FEATURES)
     pred = _classification_output(test, CRAWL_KEY)
     scored = pred.select("actual", F.col("probability").alias("score"))
@@ -223,19 +225,25 @@ def train_forest_merge(spark: SparkSession, features: DataFrame, trees: int = 10
     return Trained(pred, reports, model, prep)
 
 
-def forest_oob_score(features: DataFrame, trees: int = 100, seed: int = 42) -> DataFrame:
+def forest_oob_score(features: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = mllib.TREE_DEPTH) -> DataFrame:
     """Out-of-bag R^2 of a bootstrap forest on the log time to close (train rows)."""
     p = datasets.regression_dataset(features)
     train = p.rows.filter(F.col("split") == "train")
-    return bagging.oob_score(train, p.prep.features, "log_ttc_hours", CRAWL_KEY, trees=trees, seed=seed)
+    return bagging.oob_score(train, p.prep.features, "log_ttc_hours", CRAWL_KEY, trees=trees, seed=seed, max_depth=max_depth)
 
 
 def train_forest_ttc(
-    spark: SparkSession, features: DataFrame, trees: int = 100, seed: int = 42, with_oob: bool = True
+    spark: SparkSession,
+    features: DataFrame,
+    trees: int = 100,
+    seed: int = 42,
+    with_oob: bool = True,
+    max_depth: int = mllib.TREE_DEPTH,
 ) -> Trained:
     p = datasets.regression_dataset(features)
     cols = p.prep.features
-    model = mllib.fit_forest_regressor(p.rows.filter(F.col("split") == "train"), cols, "log_ttc_hours", trees, seed)
+    train = p.rows.filter(F.col("split") == "train")
+    model = mllib.fit_forest_regressor(train, cols, "log_ttc_hours", trees, seed, max_depth)
     test = mllib.predict(model, p.rows.filter(F.col("split") == "test"), cols)
     pred = test.select(*CRAWL_KEY, F.col("ttc_hours").alias("actual"), F.expm1("prediction").alias("predicted"))
     imp = mllib.importances(spark, model, cols)
@@ -244,8 +252,9 @@ def train_forest_ttc(
         "top_importances": mllib.top_k(imp, "importance", 10).select("rank", "feature", "importance"),
     }
     if with_oob:
-        train = p.rows.filter(F.col("split") == "train")
-        reports["oob_score"] = bagging.oob_score(train, cols, "log_ttc_hours", CRAWL_KEY, trees=trees, seed=seed)
+        reports["oob_score"] = bagging.oob_score(
+            train, cols, "log_ttc_hours", CRAWL_KEY, trees=trees, seed=seed, max_depth=max_depth
+        )
     return Trained(pred, reports, model, p.prep)
 
 

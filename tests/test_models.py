@@ -143,3 +143,14 @@ def test_classical_recipes_reload_and_score_the_same(spark, recipe):
     assert list(a[key[1]]) == list(b[key[1]])
     col = "probability" if "probability" in a.columns else "predicted"
     assert np.allclose(a[col].to_numpy(float), b[col].to_numpy(float), equal_nan=True)
+
+
+def test_callers_choose_the_depth_of_trees(spark):
+    from mergewise.plans import jobs, training
+    from tests.conftest import sf_dir
+
+    features = jobs.features_frame(spark, sf_dir("sf0.001"))
+    for depth in (1, 15):
+        trained = training.train_forest_ttc(spark, features, trees=2, with_oob=False, max_depth=depth)
+        assert trained.model.getMaxDepth() == depth
+        assert max(tree.depth for tree in trained.model.trees) <= depth
