@@ -39,7 +39,6 @@ TEMPLATES = (
     Template("cc-by", "cc by", "cc by", True),
     Template("mit", "mit license", "mit license", True),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    Template("gpl", "free software foundation either version", "free software foundation"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license"),
     Template("agpl", "gnu affero general public license", "affero general public license"),
     Template("mit", "permission is hereby granted free of charge", "hereby granted free of charge"),
