@@ -1,11 +1,12 @@
 """Find benchmark items inside documents by greedy string tiling.
 
-Words are compared without case and punctuation. A run of ``seed`` words that a
-document shares with an item makes the two a pair. The pair's longest common
-run whose words are still free in both texts is marked, again and again, until
-none of ``match`` words is left; runs are found by their running Karp-Rabin
-hashes and checked word by word. An item counts as leaked when the marked runs
-cover enough of it, in whatever order they stand in the document.
+Words are compared without case and punctuation; in scripts without spaces each
+letter is a word. A run of ``seed`` words that a document shares with an item
+makes the two a pair. The pair's longest common run whose words are still free
+in both texts is marked, again and again, until none of ``match`` words is left;
+runs are found by their running Karp-Rabin hashes and checked word by word. An
+item counts as leaked when the marked runs cover enough of it, in whatever order
+they stand in the document. Items too short for a seed must stand there whole.
 
 Items are the stated query set: they go to the tasks in blocks of bounded
 size, and each block is held against all documents where they lie, so no
@@ -32,13 +33,20 @@ COVERAGE = 0.8
 #: Characters of items sent to the tasks at once.
 BLOCK_CHARACTERS = 16_000_000
 RESULT = "doc_id long, item_id long, coverage double, tiles int, longest int, first_word long"
+#: Pairs of equal positions held at once while a document is compared with an item.
+PAIRS = 1 << 20
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_LETTER = re.compile(rf"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
+_MIXED = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str) -> list[str]:
-    """Lower-cased words of a text."""
-    return _WORD.findall(text.lower())
+    """Lower-cased words of a text, and each letter of scripts without spaces."""
+    pattern = _MIXED if not text.isascii() and _LETTER.search(text) else _WORD
+    return pattern.findall(text.lower())
 
 
 def running_hashes(ids: np.ndarray, match: int) -> np.ndarray:
@@ -50,15 +58,44 @@ def running_hashes(ids: np.ndarray, match: int) -> np.ndarray:
     return out
 
 
-def tile(doc: np.ndarray, item: np.ndarray, pairs: np.ndarray, match: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (length, start in ``item``, start in ``doc``).
+def longest_runs(item: np.ndarray, doc: np.ndarray, hashes: np.ndarray, match: int) -> np.ndarray:
+    """Shared runs that can't be made longer: rows of length, start in ``item`` and start in ``doc``.
 
-    ``pairs`` holds (item position, document position) of the shared seeds.
+    ``hashes`` are the running hashes of ``doc``. Of runs with equal words of
+    the item only the first ``2 * len(item) + 1`` are kept. Greedy tiling never
+    needs more: tiles are at least as long as those after them and lie on
+    different words of the item, so they touch at most ``2 * len(item)`` places
+    where such a run could start.
     """
-    at, there = pairs[np.lexsort((pairs[:, 0], pairs[:, 1] - pairs[:, 0]))].T
-    cut = np.flatnonzero(np.diff(there - at).astype(bool) | (np.diff(at) != 1)) + 1
-    starts, ends = np.r_[0, cut], np.r_[cut, len(at)]
-    queue = [(-(int(e - s) + match - 1), int(at[s]), int(there[s])) for s, e in zip(starts, ends)]
+    own = running_hashes(item, match)
+    order = np.argsort(own, kind="stable")
+    keys = own[order]
+    # Ends that equal nothing stop every run.
+    left, right = np.r_[-1, item, -1], np.r_[-2, doc, -2]
+    runs, step = np.zeros((0, 3), np.int64), max(1, PAIRS // max(len(item), 1))
+    for low in range(0, len(hashes), step):
+        at, there = shared_runs(keys, order, hashes[low : low + step])
+        there = there + low
+        first = left[at] != right[there]
+        at, there = at[first], there[first]
+        size, live = np.zeros(len(at), np.int64), np.arange(len(at))
+        while len(live):
+            live = live[left[at[live] + size[live] + 1] == right[there[live] + size[live] + 1]]
+            size[live] += 1
+        found = np.stack([size, at, there], axis=1)[size >= match]
+        if not len(found):
+            continue
+        runs = np.concatenate([runs, found])
+        runs = runs[np.lexsort(runs.T[::-1])]
+        new = np.r_[True, (np.diff(runs[:, :2], axis=0) != 0).any(axis=1)]
+        number = np.arange(len(runs))
+        runs = runs[number - np.maximum.accumulate(np.where(new, number, 0)) <= 2 * len(item)]
+    return runs
+
+
+def tile(doc: np.ndarray, item: np.ndarray, runs: np.ndarray, match: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (length, start in ``item``, start in ``doc``) out of the longest shared runs."""
+    queue = [(-length, i, d) for length, i, d in runs.tolist()]
     heapq.heapify(queue)
     used_item, used_doc, tiles = np.zeros(len(item), bool), np.zeros(len(doc), bool), []
     while queue:
@@ -100,29 +137,40 @@ class ItemIndex:
         seeds = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owner = seeds[order], owner[order]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for k, (_, ids) in enumerate(self.items):
+            if 0 < len(ids) < seed:
+                self.short.setdefault(len(ids), {}).setdefault(int(running_hashes(ids, len(ids))[0]), []).append(k)
 
     def find(self, text: str, coverage: float) -> Iterator[tuple[int, float, int, int, int]]:
         """Items that ``text`` covers: (id, coverage, tiles, longest tile, first word)."""
         known = self.vocabulary.get
         doc = np.array([known(w, 0) for w in words(text)], np.int64)
+        yield from self._whole(doc)
         owners, _ = shared_runs(self.seeds, self.owner, running_hashes(doc, self.seed))
-        short = running_hashes(doc, self.match) if len(owners) else None
-        run = np.arange(self.match)
+        hashes = running_hashes(doc, self.match) if len(owners) else None
         for k in np.unique(owners):
             item_id, item = self.items[k]
-            own = running_hashes(item, self.match)
-            order = np.argsort(own, kind="stable")
-            at, there = shared_runs(own[order], order, short)
-            # The hash only proposes: the words decide.
-            same = (item[at[:, None] + run] == doc[there[:, None] + run]).all(axis=1)
-            pairs = np.stack([at[same], there[same]], axis=1)
-            if np.unique(pairs[:, :1] + run).size < coverage * len(item):
+            runs = longest_runs(item, doc, hashes, self.match)
+            ends = np.bincount(runs[:, 1], minlength=len(item) + 1) - np.bincount(runs[:, 1] + runs[:, 0], minlength=len(item) + 1)
+            if np.count_nonzero(np.cumsum(ends)) < coverage * len(item):
                 continue
-            tiles = tile(doc, item, pairs, self.match)
+            tiles = tile(doc, item, runs, self.match)
             covered = sum(t[0] for t in tiles) / len(item)
             if covered >= coverage:
                 yield item_id, covered, len(tiles), max(t[0] for t in tiles), min(t[2] for t in tiles)
 
+    def _whole(self, doc: np.ndarray) -> Iterator[tuple[int, float, int, int, int]]:
+        """Items of fewer than ``seed`` words that stand in the document as they are."""
+        for length, known in self.short.items():
+            hashes, first = np.unique(running_hashes(doc, length), return_index=True)
+            for at in np.flatnonzero(np.isin(hashes, np.array(list(known), np.uint64))):
+                start = int(first[at])
+                for k in known[int(hashes[at])]:
+                    item_id, item = self.items[k]
+                    if (doc[start : start + length] == item).all():
+                        yield item_id, 1.0, 1, length, start
+
 
 def _search(batches: Iterator[pa.RecordBatch], items, seed: int, match: int, coverage: float) -> Iterator[pa.RecordBatch]:
     index = ItemIndex(items.value, seed, match)
@@ -137,7 +185,8 @@ def _search(batches: Iterator[pa.RecordBatch], items, seed: int, match: int, cov
 def _keep(batches: Iterator[pa.RecordBatch], items, seed: int, match: int, coverage: float) -> Iterator[pa.RecordBatch]:
     index = ItemIndex(items.value, seed, match)
     for batch in batches:
-        yield batch.filter(pa.array([not any(index.find(t, coverage)) for t in texts(batch["text"])], pa.bool_()))
+        leaks = [any(longest >= seed for *_, longest, _ in index.find(t, coverage)) for t in texts(batch["text"])]
+        yield batch.filter(pa.array([not leak for leak in leaks], pa.bool_()))
 
 
 def _blocks(items: DataFrame) -> Iterator:
@@ -153,9 +202,9 @@ def _blocks(items: DataFrame) -> Iterator:
 def find_leaks(docs: DataFrame, items: DataFrame, seed: int = SEED, match: int = MATCH, coverage: float = COVERAGE) -> DataFrame:
     """One row of ``RESULT`` per document and benchmark item that it covers.
 
-    ``items`` has ``item_id`` and ``text``. Null texts count as empty, and
-    items of fewer than ``seed`` words can't be told from chance: neither is
-    ever found. Repeated rows of ``docs`` are reported each time.
+    ``items`` has ``item_id`` and ``text``. Null texts count as empty; an item
+    without words is never found. Repeated rows of ``docs`` are reported each
+    time.
     """
     how = {"seed": seed, "match": match, "coverage": coverage}
     parts = [map_batches(docs.select("doc_id", "text"), partial(_search, items=block, **how), RESULT) for block in _blocks(items)]
@@ -163,7 +212,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, seed: int = SEED, match: int =
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, seed: int = SEED, match: int = MATCH, coverage: float = COVERAGE) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text contains no benchmark item; each row is judged by its own text."""
+    """The rows of ``docs``, all columns, whose text contains no benchmark item of at least ``seed`` words.
+
+    Each row is judged by its own text. Shorter items, such as a bare "yes",
+    stand in many texts by chance; ``find_leaks`` reports them, but no document
+    is dropped for them.
+    """
     for block in _blocks(items):
         docs = map_batches(docs, partial(_keep, items=block, seed=seed, match=match, coverage=coverage), docs.schema)
     return docs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 import xxhash
@@ -149,7 +151,7 @@ def test_leaks_whole_reordered_and_partial(spark):
         around,
         f"{items[3]} {items[4]} " * 50,
     ]
-    known = spark.createDataFrame([*items.items(), (8, None), (9, "a b")], "item_id long, text string")
+    known = spark.createDataFrame([*items.items(), (8, None), (9, "a b"), (10, "!")], "item_id long, text string")
     docs = documents(spark, texts)
     at = len(odd_texts())
     found = {(r["doc_id"], r["item_id"]): r for r in tiling.find_leaks(docs, known).collect()}
@@ -180,10 +182,31 @@ def greedy(doc, item, match):
         total += n
 
 
-def test_tiling_covers_as_much_as_brute_force():
+def test_tiling_equals_brute_force():
     r = np.random.default_rng(3)
-    for k in range(60):
-        item = [f"w{x}" for x in r.integers(0, 12, 25)]
-        doc = [f"w{x}" for x in r.integers(0, 12, 20)] + item[10:] + ["gap"] + item[:12]
+    for k in range(80):
+        kinds = (12, 4, 2)[k % 3]
+        item = [f"w{x}" for x in r.integers(0, kinds, 25)]
+        doc = [f"w{x}" for x in r.integers(0, kinds, 20)] + item[10:] + ["gap"] + item[:12] + [f"w{x}" for x in r.integers(0, kinds, 60)]
         found = list(tiling.ItemIndex([(k, " ".join(item))], 5, 3).find(" ".join(doc), 0.0))
-        assert found[0][1] == pytest.approx(greedy(doc, item, 3) / len(item), abs=0.13)
+        assert found[0][1] == pytest.approx(greedy(doc, item, 3) / len(item))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "Yes", 2: "forty two", 3: "by no means all", 4: "床前明月光疑是地上霜", 5: "no such thing"}
+    texts = ["He said: yes!", "Forty-two. By no means. All", "月下。床前明月光,疑是地上霜。舉頭", "疑是地上", "yesterday; no such things", None, ""]
+    docs = documents(spark, texts)
+    known = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["coverage"]) for r in tiling.find_leaks(docs, known).collect()}
+    assert found == {(0, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (2, 4, 1.0)}
+    assert {r["doc_id"] for r in tiling.drop_leaking(docs, known).collect()} == {0, 1, 3, 4, 5, 6}
+
+
+def test_a_million_equal_words_stay_within_memory():
+    index = tiling.ItemIndex([(1, "a " * 40), (2, "a b " * 20)], 5, 3)
+    tracemalloc.start()
+    found = list(index.find("a " * 1_000_000 + "b a " * 20, 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [hit[:3] for hit in found] == [(1, 1.0, 1), (2, 1.0, 1)]
+    assert peak < 400 << 20
