@@ -1,7 +1,9 @@
 """Find licences in files with a positional index of rare words.
 
-Licence wordings are templates: words at fixed distances, some of them a
-mandatory key phrase. Each file's licence words are kept with their positions.
+Licence notices are templates: words at fixed distances, some of them a
+mandatory key phrase. Words that any text has, such as "the", keep their place in
+a template but are not looked up. Each file's licence words are kept with their
+positions.
 A template is looked up by its rarest word (highest inverse document frequency
 in the corpus at hand) and only in files that have it; positions of all its
 words are then intersected by their distance from the template's start. A place
@@ -41,14 +43,45 @@ TEMPLATES = (
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license"),
     Template("agpl", "gnu affero general public license", "affero general public license"),
-    Template("mit", "permission is hereby granted free of charge", "hereby granted free of charge"),
-    Template("bsd", "redistribution and use in source and binary forms", "source and binary forms"),
+    Template(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+        "without restriction including without limitation",
+    ),
+    Template(
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met",
+        "binary forms",
+    ),
+    Template(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        "without fee",
+    ),
+    Template(
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+        "held liable",
+    ),
+    Template(
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        "unencumbered software released",
+    ),
+    Template("bsl-1.0", "boost software license version 1 0", "boost software license"),
     Template("mpl-2.0", "mozilla public license v 2 0", "mozilla public license"),
     Template("cc-by-sa", "cc by sa", "cc by sa"),
     Template("cc0", "cc0 1 0 universal", "cc0 1 0"),
     Template("epl", "eclipse public license", "eclipse public license"),
 )
 LEAST_SHARE = 0.6
+#: Words of no use for finding a licence. Key phrases are looked up whole all the same.
+COMMON = frozenset("a all and any appear are as be by copy for from in into is of or that the this to under use will with".split())
 _BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -79,29 +112,30 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES,
     """
     spark = docs.sparkSession
     cut = [t.words.split() for t in templates]
-    vocabulary = sorted({w for words in cut for w in words})
+    keys = [t.key.split() for t in templates]
+    sought = [[(at, w) for at, w in enumerate(words) if w not in COMMON or w in key] for words, key in zip(cut, keys)]
+    vocabulary = sorted({w for template in sought for _, w in template})
     files = materialize(word_positions(docs, vocabulary))
     with_word = files.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").count()
     number, seen = files.count(), {r["word"]: r["count"] for r in with_word.collect()}
     weight = {w: log((number + 1) / (seen.get(w, 0) + 1)) + 1e-3 for w in vocabulary}
 
     postings = []
-    for k, (template, words) in enumerate(zip(templates, cut)):
-        key = template.key.split()
+    for k, (words, key) in enumerate(zip(cut, keys)):
         first = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        whole = sum(weight[w] for w in words)
-        postings += [(k, w, at, int(first <= at < first + len(key)), weight[w] / whole) for at, w in enumerate(words)]
-    rarest = [max((w for w in t.key.split()), key=weight.get) for t in templates]
+        whole = sum(weight[w] for _, w in sought[k])
+        postings += [(k, w, at, int(first <= at < first + len(key)), weight[w] / whole) for at, w in sought[k]]
+    rarest = [max(key, key=weight.get) for key in keys]
     # Constant tables of a few dozen rows.
     index = spark.createDataFrame(postings, "template int, word string, place int, in_key int, part double")
     named = spark.createDataFrame(
-        [(k, t.label, t.general, len(t.key.split())) for k, t in enumerate(templates)],
+        [(k, t.label, t.general, len(keys[k])) for k, t in enumerate(templates)],
         "template int, label string, general boolean, key_words int",
     )
 
     # Words of templates whose rarest word the file lacks are left out before anything is joined.
     wanted = F.flatten(
-        F.array(*[F.when(F.array_contains("hits.word", r), F.array(*map(F.lit, words))).otherwise(F.array().cast("array<string>")) for r, words in zip(rarest, cut)])
+        F.array(*[F.when(F.array_contains("hits.word", r), F.array(*[F.lit(w) for w in sorted({w for _, w in words})])).otherwise(F.array().cast("array<string>")) for r, words in zip(rarest, sought)])
     )
     hits = (
         files.withColumn("wanted", wanted)

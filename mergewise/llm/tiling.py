@@ -112,14 +112,20 @@ def tile(doc: np.ndarray, item: np.ndarray, runs: np.ndarray, match: int) -> lis
     return tiles
 
 
+def known_places(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of ``hashes`` that are among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(0, int)
+    return np.flatnonzero(keys[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)] == hashes)
+
+
 def shared_runs(keys: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All (row, position) where a row of the sorted ``keys`` equals a hash of the document."""
-    low = np.searchsorted(keys, hashes)
-    hits = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == hashes) if len(keys) else np.zeros(0, int)
-    low = low[hits]
-    count = np.searchsorted(keys, hashes[hits], "right") - low
+    hits = known_places(keys, hashes)
     if not len(hits):
         return rows[:0], hits
+    low = np.searchsorted(keys, hashes[hits])
+    count = np.searchsorted(keys, hashes[hits], "right") - low
     at = np.repeat(low - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
     return rows[at], np.repeat(hits, count)
 
@@ -147,7 +153,8 @@ class ItemIndex:
         known = self.vocabulary.get
         doc = np.array([known(w, 0) for w in words(text)], np.int64)
         yield from self._whole(doc)
-        owners, _ = shared_runs(self.seeds, self.owner, running_hashes(doc, self.seed))
+        hashes = running_hashes(doc, self.seed)
+        owners, _ = shared_runs(self.seeds, self.owner, np.unique(hashes[known_places(self.seeds, hashes)]))
         hashes = running_hashes(doc, self.match) if len(owners) else None
         for k in np.unique(owners):
             item_id, item = self.items[k]
