@@ -19,7 +19,7 @@ from mergewise.operators.prep import Preprocessor
 from mergewise.operators.prep import balanced_weights as _weights
 from mergewise.operators.prep import polynomial_terms as _poly
 from mergewise.operators.quantiles import approx_medians, approx_quantiles, exact_medians
-from mergewise.plans import crawl, datasets, forecasts, ingest, recipes, reports, training, workbook
+from mergewise.plans import crawl, datasets, forecasts, ingest, recipes, reports, training, triage, workbook
 from mergewise.plans.crawl import valid_ttc
 from mergewise.session import materialize, output_dir, run_folder
 from mergewise.sources import responses as R
@@ -74,6 +74,24 @@ def history_at_opening(spark: SparkSession, root: str) -> DataFrame:
     return crawl.history_at_opening(Tables(spark, root).pr_list)
 
 
+def conflicting_open_prs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return triage.conflicting_open_prs(t.pr_list, t.pr_files)
+
+
+def monthly_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return triage.monthly_backlog(Tables(spark, root).pr_list)
+
+
+def time_to_close_with_open_prs(spark: SparkSession, root: str) -> DataFrame:
+    return triage.time_to_close_with_open_prs(Tables(spark, root).pr_list)
+
+
+def newcomer_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return triage.newcomer_retention(t.pr_info, t.pr_comment_info)
+
+
 def pr_file_stats(spark: SparkSession, root: str) -> DataFrame:
     return crawl.pr_file_stats(Tables(spark, root).pr_files)
 
