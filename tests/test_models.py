@@ -97,6 +97,23 @@ def test_out_of_bag_score_tells_signal_from_noise(spark):
         assert got["oob_rows"] == np.any(outside, axis=0).sum() and low < got["oob_r2"] < high
 
 
+@pytest.mark.parametrize("kind", ["bags"])
+def test_tree_fits_take_few_tasks_however_many_partitions_the_rows_have(spark, kind):
+    df, names = _frame(spark, np.arange(600.0).reshape(300, 2), np.arange(300) % 2)
+    df = df.repartition(61).localCheckpoint()
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    if kind == "bags":
+        oob_score(df, names, "y", ["repo", "number"], trees=3, max_depth=3)
+    else:
+        fit = mllib.fit_forest_regressor if kind == "regressor" else lambda *a, **k: mllib.fit_forest_classifier(*a, None, **k)
+        fit(df, names, "y", trees=3, max_depth=3)
+    jobs = [tracker.getJobInfo(j) for j in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(s) for s in {s for job in jobs for s in job.stageIds}]
+    growing = [s.numTasks for s in stages if s and "RandomForest" in s.name]
+    assert growing and max(growing) < 61
+
+
 def test_rows_left_out_are_those_without_weight(spark):
     df = spark.range(5000)
     assert df.filter((poisson_weight(["id"], 1, 7) == 0) != left_out(["id"], 1, 7)).count() == 0
