@@ -97,7 +97,7 @@ def test_out_of_bag_score_tells_signal_from_noise(spark):
         assert got["oob_rows"] == np.any(outside, axis=0).sum() and low < got["oob_r2"] < high
 
 
-@pytest.mark.parametrize("kind", ["bags", "regressor"])
+@pytest.mark.parametrize("kind", ["bags", "regressor", "classifier"])
 def test_tree_fits_take_few_tasks_however_many_partitions_the_rows_have(spark, kind):
     df, names = _frame(spark, np.arange(600.0).reshape(300, 2), np.arange(300) % 2)
     df = df.repartition(61).localCheckpoint()
